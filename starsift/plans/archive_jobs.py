@@ -500,3 +500,92 @@ def archived_stars_missing_from_lists(spark: SparkSession, data_dir: str) -> Dat
     return missing.join(last, ["target_repo", "actor"]).select(
         "target_repo", F.col("actor").alias("login"), "last_star_at"
     )
+
+
+# groups of suspicious repos and of clustered accounts
+
+
+def suspicious_repo_campaigns(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
+    """Connected groups of suspicious repos (other than the target) that pair with each other."""
+    from starsift.operators.graph import connected_components
+
+    d = detector(spark, data_dir, target)
+    sus = d.suspicious_repos().where(F.col("repo") != F.col("target_repo")).select("target_repo", "repo")
+    pairs = (
+        d.pair_counts()
+        .join(sus, ["target_repo", "repo"], "left_semi")
+        .join(sus.withColumnRenamed("repo", "repo2"), ["target_repo", "repo2"], "left_semi")
+        .select(F.col("repo").alias("src"), F.col("repo2").alias("dst"))
+    )
+    comp = connected_components(sus.select(F.col("repo").alias("node")), pairs)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("repo"), F.col("component").alias("campaign"), "size"
+    )
+
+
+def ring_actor_groups(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
+    """Connected groups of activity-cluster accounts linked through the suspicious repos they touched.
+
+    Nodes of the bipartite graph are tagged ('a' for accounts, 'r' for repos)
+    so names cannot collide; each group is named by its smallest login.
+    """
+    from starsift.operators.graph import connected_components
+
+    d = detector(spark, data_dir, target)
+    cl = d.actor_labels().where(F.col("fake_acct") == CLUSTER).select("target_repo", "actor", "spammy_repo_overlap")
+    links = cl.select("target_repo", "actor", F.explode("spammy_repo_overlap").alias("repo")).where(
+        F.col("repo") != F.col("target_repo")
+    )
+    a_node = F.concat(F.lit("a:"), F.col("actor"))
+    r_node = F.concat(F.lit("r:"), F.col("repo"))
+    nodes = cl.select(a_node.alias("node")).union(links.select(r_node.alias("node")))
+    edges = links.select(a_node.alias("src"), r_node.alias("dst"))
+    comp = connected_components(nodes, edges)
+    tagged = comp.select(
+        "component",
+        F.substring("node", 1, 1).alias("kind"),
+        F.expr("substring(node, 3)").alias("name"),
+    )
+    per = tagged.groupBy("component").agg(
+        F.min(F.when(F.col("kind") == "a", F.col("name"))).alias("ring"),
+        F.count_if(F.col("kind") == "a").cast("long").alias("ring_size"),
+        F.count_if(F.col("kind") == "r").cast("long").alias("ring_repos"),
+    )
+    return (
+        tagged.where(F.col("kind") == "a")
+        .join(per, "component")
+        .select(F.col("name").alias("actor"), "ring", "ring_size", "ring_repos")
+    )
+
+
+# approximate counts
+
+
+def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated cohort size of every listed target (0 for a target with no stars)."""
+    from starsift.operators.sketches import approx_distinct
+
+    d = all_targets_detector(spark, data_dir, checkpoint=False)
+    stars = exclude_bots(d.target_star_events())
+    est = approx_distinct(stars, ["target_repo"], "actor_login", "est_cohort", rsd=0.005)
+    return d.targets.select("target_repo").join(est, "target_repo", "left").select(
+        "target_repo", F.coalesce(F.col("est_cohort"), F.lit(0)).cast("long").alias("est_cohort")
+    )
+
+
+def approx_daily_actor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-bot actors per archive day shard, over the whole archive."""
+    from starsift.operators.sketches import approx_distinct
+
+    archive = read_table(spark, data_dir, "archive_events")
+    return approx_distinct(exclude_bots(archive), ["day"], "actor_login", "est_actors", rsd=0.01)
+
+
+def approx_repo_reach(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
+    """Estimated distinct light cohort actors per repo the light cohort touched."""
+    from starsift.operators.sketches import approx_distinct
+
+    d = detector(spark, data_dir, target)
+    light = d.light_actions().where(F.col("repo").isNotNull())
+    return approx_distinct(light, ["repo"], "actor", "est_actors", rsd=0.01, exact_below=500)
