@@ -44,11 +44,18 @@ class ArchiveDetector:
     targets: DataFrame
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES
     actions_table: DataFrame | None = None
+    materialize: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
-    def _get(self, name, build):
+    def _get(self, name, build, reused: bool = False):
+        """Build a relation once. With ``materialize``, relations that several
+        branches read (``reused``) are checkpointed when first built, so their
+        plan runs once and later stages start from the stored rows."""
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if reused and self.materialize:
+                df = df.checkpoint()
+            self._memo[name] = df
         return self._memo[name]
 
     # cohort and actions
@@ -82,7 +89,7 @@ class ArchiveDetector:
         return self._get("repo_edges", lambda: A.actor_repo_edges(self.actions()))
 
     def actor_counts(self) -> DataFrame:
-        return self._get("counts", lambda: A.actor_counts(self.actions(), self.rules))
+        return self._get("counts", lambda: A.actor_counts(self.actions(), self.rules), reused=True)
 
     def actor_activity(self) -> DataFrame:
         return self._get("activity", lambda: A.actor_activity(self.actions(), self.rules))
@@ -120,7 +127,9 @@ class ArchiveDetector:
         )
 
     def pair_counts(self) -> DataFrame:
-        return self._get("pair_counts", lambda: R.repo_pair_counts(self.shared_repo_edges(), self.rules))
+        return self._get(
+            "pair_counts", lambda: R.repo_pair_counts(self.shared_repo_edges(), self.rules), reused=True
+        )
 
     def partner_stats(self) -> DataFrame:
         return self._get(
@@ -143,6 +152,7 @@ class ArchiveDetector:
                 self.repo_actor_counts(),
                 self.rules,
             ),
+            reused=True,
         )
 
     def repo_overlap(self) -> DataFrame:
@@ -184,7 +194,7 @@ class ArchiveDetector:
 
     def with_rules(self, rules: ArchiveRules) -> "ArchiveDetector":
         """The same inputs scored under other cut-offs (actions and edges are reused)."""
-        return ArchiveDetector(self.archive, self.targets, rules, self.actions_table)
+        return ArchiveDetector(self.archive, self.targets, rules, self.actions_table, self.materialize)
 
     def checkpointed(self) -> "ArchiveDetector":
         """The same detector starting from an actions table computed once.
@@ -195,10 +205,11 @@ class ArchiveDetector:
         """
         from starsift.session import ensure_checkpoint_dir
 
-        if self.actions_table is not None:
+        if self.actions_table is not None and self.materialize:
             return self
         ensure_checkpoint_dir(self.archive.sparkSession)
-        return ArchiveDetector(self.archive, self.targets, self.rules, self.actions().checkpoint())
+        actions = self.actions_table if self.actions_table is not None else self.actions().checkpoint()
+        return ArchiveDetector(self.archive, self.targets, self.rules, actions, materialize=True)
 
 
 @dataclass
@@ -226,7 +237,7 @@ def detect_from_archive(
     from starsift.sources.sinks import register_views, write_table
 
     actions = write_table(detector.actions(), os.path.join(out_dir, "actions"))
-    stored = ArchiveDetector(detector.archive, detector.targets, detector.rules, actions)
+    stored = ArchiveDetector(detector.archive, detector.targets, detector.rules, actions).checkpointed()
     actor_summary = write_table(stored.actor_summary(), os.path.join(out_dir, "actor_summary"))
     repo_summary = write_table(stored.repo_summary(), os.path.join(out_dir, "repo_summary"))
     stats = write_table(stored.star_stats(), os.path.join(out_dir, "star_stats"))
