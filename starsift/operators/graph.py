@@ -14,18 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import materialize
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) with component = the smallest node id in the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (both
     directions are used). Node ids are strings compared in byte order.
     """
-    from starsift.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for i in range(max_rounds):
         # smallest label among the node and its neighbours
         from_nbrs = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
@@ -33,13 +33,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         hop = labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label"))
         # pointer jumping: take the label of the label
-        hop = hop.checkpoint()
+        hop = materialize(hop)
         left = hop.select(F.col("node").alias("n1"), F.col("label").alias("l1"))
         right = hop.select(F.col("node").alias("n2"), F.col("label").alias("l2"))
         jumped = left.join(right, F.col("l1") == F.col("n2"), "left").select(
             F.col("n1").alias("node"), F.least("l1", F.coalesce("l2", "l1")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped)
         changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = jumped
         if changed == 0:

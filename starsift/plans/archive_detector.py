@@ -24,6 +24,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import materialize
+
 from starsift.config import DEFAULT_ARCHIVE_RULES, ArchiveRules
 from starsift.operators import actors as A
 from starsift.operators import cohort as C
@@ -54,7 +56,7 @@ class ArchiveDetector:
         if name not in self._memo:
             df = build()
             if reused and self.materialize:
-                df = df.checkpoint()
+                df = materialize(df)
             self._memo[name] = df
         return self._memo[name]
 
@@ -203,12 +205,10 @@ class ArchiveDetector:
         (``spark.checkpoint.dir``), so every branch reads it instead of
         re-scanning the archive, and a lost executor recomputes only from it.
         """
-        from starsift.session import ensure_checkpoint_dir
 
         if self.actions_table is not None and self.materialize:
             return self
-        ensure_checkpoint_dir(self.archive.sparkSession)
-        actions = self.actions_table if self.actions_table is not None else self.actions().checkpoint()
+        actions = self.actions_table if self.actions_table is not None else materialize(self.actions())
         return ArchiveDetector(self.archive, self.targets, self.rules, actions, materialize=True)
 
 

@@ -6,7 +6,7 @@ FROM (
     CAST(count(*) FILTER (WHERE actor_login IS NULL) AS BIGINT) AS null_login,
     CAST(count(*) FILTER (WHERE repo_name IS NULL) AS BIGINT) AS null_repo,
     CAST(count(*) FILTER (WHERE payload IS NULL) AS BIGINT) AS null_payload,
-    CAST(count(*) FILTER (WHERE payload IS NOT NULL AND NOT (json_valid(payload) AND json_type(payload::JSON) = 'OBJECT')) AS BIGINT) AS bad_payload,
+    CAST(count(*) FILTER (WHERE payload IS NOT NULL AND NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload::JSON) = 'OBJECT' END, false)) AS BIGINT) AS bad_payload,
     CAST(count(*) FILTER (WHERE ends_with(actor_login, '[bot]')) AS BIGINT) AS bots
   FROM archive_events GROUP BY day
 ) d

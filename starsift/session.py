@@ -46,3 +46,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (stream checkpoints, landed files)."""
     return os.path.join(checkpoint_root(spark), "starsift", job, "run-" + uuid.uuid4().hex[:12])
+
+
+def materialize(df):
+    """Compute ``df`` once and continue from the stored rows.
+
+    The rows are written as Parquet to a new folder under the session's
+    checkpoint directory and read back: one pass over the plan (a reliable RDD
+    checkpoint would compute it twice), columnar storage for the later stages,
+    and lineage cut so a lost executor recomputes only from the stored rows.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "starsift", "work", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from starsift.plans import archive_jobs, profile_jobs
+from starsift.plans import archive_jobs, ingest_jobs, profile_jobs
 from starsift.plans.sql import reference_queries
 from tests.compare import diff, duck, duck_rows, spark_rows
 
@@ -16,7 +16,7 @@ REFERENCE = reference_queries()
 
 
 def job(name):
-    return getattr(archive_jobs, name, None) or getattr(profile_jobs, name)
+    return getattr(archive_jobs, name, None) or getattr(profile_jobs, name, None) or getattr(ingest_jobs, name)
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +29,28 @@ def test_query_matches_reference_sql(spark, sf001, con, name):
     got = spark_rows(job(name)(spark, sf001))
     want = duck_rows(con, REFERENCE[name])
     assert got == want, diff(got, want)
+
+
+ODD_TABLES = [
+    "event_labels",
+    "cohort_actions",
+    "actor_labels",
+    "archive_star_stats",
+    "repo_overlap",
+    "multi_target_scoring",
+    "profile_records",
+    "classified_stargazers",
+    "star_history",
+    "stargazer_list_load",
+    "archive_quality_report",
+]
+
+
+@pytest.mark.parametrize("name", ODD_TABLES)
+def test_query_matches_reference_sql_on_odd_tables(spark, name):
+    from tests.conftest import sf_dir
+
+    odd = sf_dir("odd")
+    got = spark_rows(job(name)(spark, odd))
+    want = duck_rows(duck(odd), REFERENCE[name])
+    assert got == want, diff(got, want)
