@@ -47,6 +47,7 @@ class ArchiveDetector:
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES
     actions_table: DataFrame | None = None
     materialize: bool = False
+    cohort_table: DataFrame | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name, build, reused: bool = False):
@@ -65,6 +66,8 @@ class ArchiveDetector:
         return self._get("stars", lambda: C.target_star_events(self.archive, self.targets, self.rules))
 
     def cohort(self) -> DataFrame:
+        if self.cohort_table is not None:
+            return self.cohort_table
         return self._get(
             "cohort",
             lambda: C.exclude_bots(self.target_star_events(), "actor_login", self.rules).select(
@@ -196,7 +199,9 @@ class ArchiveDetector:
 
     def with_rules(self, rules: ArchiveRules) -> "ArchiveDetector":
         """The same inputs scored under other cut-offs (actions and edges are reused)."""
-        return ArchiveDetector(self.archive, self.targets, rules, self.actions_table, self.materialize)
+        return ArchiveDetector(
+            self.archive, self.targets, rules, self.actions_table, self.materialize, self.cohort_table
+        )
 
     def checkpointed(self) -> "ArchiveDetector":
         """The same detector starting from an actions table computed once.
@@ -209,7 +214,9 @@ class ArchiveDetector:
         if self.actions_table is not None and self.materialize:
             return self
         actions = self.actions_table if self.actions_table is not None else materialize(self.actions())
-        return ArchiveDetector(self.archive, self.targets, self.rules, actions, materialize=True)
+        return ArchiveDetector(
+            self.archive, self.targets, self.rules, actions, materialize=True, cohort_table=self.cohort_table
+        )
 
 
 @dataclass

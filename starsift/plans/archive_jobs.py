@@ -589,3 +589,50 @@ def approx_repo_reach(spark: SparkSession, data_dir: str, target: ScanTarget = D
     d = detector(spark, data_dir, target)
     light = d.light_actions().where(F.col("repo").isNotNull())
     return approx_distinct(light, ["repo"], "actor", "est_actors", rsd=0.01, exact_below=500)
+
+
+def sample_cohort(cohort: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """A seeded Bernoulli sample of cohort accounts.
+
+    Decided per account by a seeded hash of the login, so the same accounts
+    are picked on every run and every cluster size, and an account is in or
+    out for all of its events together.
+    """
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("actor")), F.lit(1 << 30)) / float(1 << 30)
+    return cohort.where(u < fraction)
+
+
+def sampled_star_stats(
+    spark: SparkSession, data_dir: str, fraction: float = 0.25, seed: int = 7
+) -> DataFrame:
+    """Estimated score of every listed target from a sample of its cohort accounts.
+
+    The detector runs on the sampled accounts' events only (their full
+    activity, so per-account counts are exact); counts are scaled by
+    1 / fraction and the share suspected is taken from the sample. Overlap
+    statistics are computed within the sample, so the estimate carries that
+    bias as well as sampling error; a fraction of 1 gives the exact score.
+    """
+    full = all_targets_detector(spark, data_dir, checkpoint=False)
+    sampled = sample_cohort(full.cohort(), fraction, seed)
+    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled).checkpointed()
+    s = d.star_stats()
+    n = d.cohort().groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
+    scale = 1.0 / fraction
+    j = s.join(n, "target_repo", "left")
+    return j.select(
+        "target_repo",
+        F.lit(float(fraction)).alias("sample_fraction"),
+        F.coalesce(F.col("sampled_actors"), F.lit(0)).cast("long").alias("sampled_actors"),
+        *[
+            F.round(F.col(c) * scale).cast("long").alias("est_" + c)
+            for c in (
+                "total_users_starring_repo",
+                "fake_stars",
+                "fake_stars_activity_cluster",
+                "fake_stars_low_activity",
+                "real_stars",
+            )
+        ],
+        F.col("p_fake").alias("est_p_fake"),
+    )

@@ -191,3 +191,26 @@ def test_event_labels(spark, payload, label):
 
     df = spark.createDataFrame([("E", payload)], "type string, payload string")
     assert df.select(event_label("type", "payload")).first()[0] == label
+
+
+def test_full_sample_equals_exact_score(spark, sf001):
+    from starsift.plans import archive_jobs
+
+    exact = {r.target_repo: r for r in archive_jobs.multi_target_scoring(spark, sf001).collect()}
+    est = archive_jobs.sampled_star_stats(spark, sf001, fraction=1.0).collect()
+    assert len(est) == len(exact)
+    for r in est:
+        e = exact[r.target_repo]
+        assert (r.est_total_users_starring_repo, r.est_fake_stars, r.est_real_stars, r.est_p_fake) == (
+            e.total_users_starring_repo, e.fake_stars, e.real_stars, e.p_fake)
+
+
+def test_sample_is_a_subset_of_the_cohort(spark, sf001):
+    from starsift.plans import archive_jobs
+
+    d = archive_jobs.all_targets_detector(spark, sf001, checkpoint=False)
+    cohort = d.cohort()
+    sample = archive_jobs.sample_cohort(cohort, 0.3, 7)
+    n, k = cohort.count(), sample.count()
+    assert sample.join(cohort, ["target_repo", "actor"], "left_anti").count() == 0
+    assert 0.15 * n < k < 0.45 * n
