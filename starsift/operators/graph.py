@@ -33,7 +33,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         hop = labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label"))
         # pointer jumping: take the label of the label
-        hop = materialize(hop)
         left = hop.select(F.col("node").alias("n1"), F.col("label").alias("l1"))
         right = hop.select(F.col("node").alias("n2"), F.col("label").alias("l2"))
         jumped = left.join(right, F.col("l1") == F.col("n2"), "left").select(

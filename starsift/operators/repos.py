@@ -147,18 +147,18 @@ def _repo_small_sets(light_acts: DataFrame, rules: ArchiveRules) -> DataFrame:
     )
 
 
-def repo_pairs(
+def pair_measures(
     light_acts: DataFrame,
-    shared_edges: DataFrame,
     pair_counts: DataFrame,
     n_actors: DataFrame,
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES,
 ) -> DataFrame:
-    """Ordered pairs of shared repos with their four overlaps.
+    """Surviving repo pairs with their four intersection sizes, shares and the
+    event, date and org intersections.
 
-    Events, dates and orgs are intersected as arrays joined onto the pairs
-    (bounded sizes). Actors are never joined as arrays: the pair's shared
-    actors come from the inverted-index rows kept for surviving pairs.
+    Events, dates and orgs are intersected as arrays joined onto the pairs;
+    their sizes are bounded by the number of event labels, days in range and
+    owning orgs, never by the cohort. Actor sets are never joined onto pairs.
     """
     sets = _repo_small_sets(light_acts, rules)
     left = sets.select(*RKEY, "events", "dates", "orgs")
@@ -169,18 +169,7 @@ def repo_pairs(
         F.col("dates").alias("dates2"),
         F.col("orgs").alias("orgs2"),
     )
-    shared_actors = (
-        _pair_rows(shared_edges)
-        .join(pair_counts.select(*PAIR_KEY), PAIR_KEY, "left_semi")
-        .groupBy(*PAIR_KEY)
-        .agg(sorted_set("actor").alias("actor_overlap"))
-    )
-    j = (
-        pair_counts.join(left, RKEY)
-        .join(right, ["target_repo", "repo2"])
-        .join(n_actors, RKEY)
-        .join(shared_actors, PAIR_KEY)
-    )
+    j = pair_counts.join(left, RKEY).join(right, ["target_repo", "repo2"]).join(n_actors, RKEY)
     ev = F.array_sort(F.array_intersect("events", "events2"))
     dt_ = F.array_sort(F.array_intersect("dates", "dates2"))
     og = F.array_sort(F.array_intersect("orgs", "orgs2"))
@@ -196,28 +185,63 @@ def repo_pairs(
         (F.size(og) / F.size("orgs")).cast("double").alias("p_org_overlap"),
         ev.alias("events_overlap"),
         dt_.alias("dates_overlap"),
-        "actor_overlap",
         og.alias("org_overlap"),
-        F.size("events").alias("_n_events"),
-        F.size("dates").alias("_n_dates"),
-        F.size("orgs").alias("_n_orgs"),
     )
 
 
-def _union_over_partners(pairs: DataFrame, col: str) -> DataFrame:
-    """Per repo: sorted distinct union of one intersection array over its partners.
+def pair_shared_actors(shared_edges: DataFrame, pair_counts: DataFrame) -> DataFrame:
+    """(target_repo, repo, repo2, actor_overlap): the sorted light actors each surviving pair shares."""
+    return (
+        _pair_rows(shared_edges)
+        .join(pair_counts.select(*PAIR_KEY), PAIR_KEY, "left_semi")
+        .groupBy(*PAIR_KEY)
+        .agg(F.array_sort(F.collect_list("actor")).alias("actor_overlap"))
+    )
+
+
+def repo_shared_actors(shared_edges: DataFrame, pair_counts: DataFrame) -> DataFrame:
+    """(target_repo, repo, actor_overlap): a repo's light actors who also touch one of its partners.
 
-    Exploded and de-duplicated before collecting, so a repo with many partners
-    (the target pairs with every shared repo) is combined map-side.
+    The union of the pair intersections, taken as distinct (repo, actor) rows
+    of the surviving pairs before collecting, so no per-pair list is built.
     """
     return (
-        pairs.select(*RKEY, F.explode(col).alias("v"))
+        _pair_rows(shared_edges)
+        .join(pair_counts.select(*PAIR_KEY), PAIR_KEY, "left_semi")
+        .select(*RKEY, "actor")
+        .distinct()
         .groupBy(*RKEY)
-        .agg(sorted_set("v").alias(col))
+        .agg(F.array_sort(F.collect_list("actor")).alias("actor_overlap"))
     )
 
 
-def repo_overlap(pairs: DataFrame, activity: DataFrame) -> DataFrame:
+def repo_pairs(measures: DataFrame, shared_actors: DataFrame) -> DataFrame:
+    """Ordered pairs of shared repos with their four overlaps and the shared actors."""
+    return measures.join(shared_actors, PAIR_KEY)
+
+
+UNION_COLUMNS = ("events_overlap", "dates_overlap", "org_overlap")
+
+
+def _unions_over_partners(pairs: DataFrame) -> DataFrame:
+    """Per repo: the sorted distinct union of each intersection array over its partners.
+
+    All four arrays are exploded into tagged (column, value) rows and
+    de-duplicated before collecting, in one aggregation, so a repo with many
+    partners (the target pairs with every shared repo) is combined map-side.
+    """
+    def tag(name: str):
+        return lambda v: F.struct(F.lit(name).alias("k"), v.cast("string").alias("v"))
+
+    tagged = F.array(*[F.transform(F.col(c), tag(c)) for c in UNION_COLUMNS])
+    rows = pairs.select(*RKEY, F.explode(F.flatten(tagged)).alias("e")).select(*RKEY, "e.k", "e.v").distinct()
+    g = rows.groupBy(*RKEY).agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("k") == c, F.col("v")))).alias(c) for c in UNION_COLUMNS]
+    )
+    return g.withColumn("dates_overlap", F.transform("dates_overlap", lambda v: v.cast("date")))
+
+
+def repo_overlap(pairs: DataFrame, activity: DataFrame, shared_actors: DataFrame) -> DataFrame:
     """Per repo with a partner: mean overlaps over its partners and shared-value unions.
 
     Each mean is a sum of integer intersection sizes divided once; each
@@ -230,9 +254,11 @@ def repo_overlap(pairs: DataFrame, activity: DataFrame) -> DataFrame:
         F.sum("n_actor_overlap").alias("s_actors"),
         F.sum("n_org_overlap").alias("s_orgs"),
     )
-    j = activity.join(agg, RKEY)
-    for col in ("events_overlap", "dates_overlap", "actor_overlap", "org_overlap"):
-        j = j.join(_union_over_partners(pairs, col), RKEY, "left")
+    j = (
+        activity.join(agg, RKEY)
+        .join(_unions_over_partners(pairs), RKEY, "left")
+        .join(shared_actors, RKEY, "left")
+    )
     p = F.col("partners")
     return j.select(
         *RKEY,

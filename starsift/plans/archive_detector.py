@@ -147,21 +147,33 @@ class ArchiveDetector:
     def repo_activity(self) -> DataFrame:
         return self._get("repo_activity", lambda: R.repo_activity(self.light_actions(), self.rules))
 
+    def pair_measures(self) -> DataFrame:
+        return self._get(
+            "pair_measures",
+            lambda: R.pair_measures(
+                self.light_actions(), self.pair_counts(), self.repo_actor_counts(), self.rules
+            ),
+            reused=True,
+        )
+
     def repo_pairs(self) -> DataFrame:
+        """Surviving ordered repo pairs with their overlaps and shared actors."""
         return self._get(
             "repo_pairs",
             lambda: R.repo_pairs(
-                self.light_actions(),
-                self.shared_repo_edges(),
-                self.pair_counts(),
-                self.repo_actor_counts(),
-                self.rules,
+                self.pair_measures(), R.pair_shared_actors(self.shared_repo_edges(), self.pair_counts())
             ),
-            reused=True,
         )
 
     def repo_overlap(self) -> DataFrame:
-        return self._get("repo_overlap", lambda: R.repo_overlap(self.repo_pairs(), self.repo_activity()))
+        return self._get(
+            "repo_overlap",
+            lambda: R.repo_overlap(
+                self.pair_measures(),
+                self.repo_activity(),
+                R.repo_shared_actors(self.shared_repo_edges(), self.pair_counts()),
+            ),
+        )
 
     def repo_summary(self) -> DataFrame:
         return self._get("repo_summary", lambda: L.classify_repos(self.repo_overlap(), self.suspicious_repos()))
