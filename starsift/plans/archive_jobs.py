@@ -44,9 +44,14 @@ def detector(
     data_dir: str,
     target: ScanTarget = DEFAULT_TARGET,
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES,
-    checkpoint: bool = True,
+    checkpoint: bool = False,
 ) -> ArchiveDetector:
-    """The archive detector for one target, its actions computed once when ``checkpoint``."""
+    """The archive detector for one target.
+
+    A job with one output runs as one plan, in which Spark reuses repeated
+    exchanges. With ``checkpoint`` the actions table and relations that
+    several outputs read are stored once (see ``ArchiveDetector.checkpointed``).
+    """
     archive = archive_in_range(spark, data_dir, target.start_day, target.end_day)
     d = ArchiveDetector(archive, targets_frame(spark, [target]), rules)
     return d.checkpointed() if checkpoint else d
@@ -56,7 +61,7 @@ def all_targets_detector(
     spark: SparkSession,
     data_dir: str,
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES,
-    checkpoint: bool = True,
+    checkpoint: bool = False,
 ) -> ArchiveDetector:
     """The archive detector for every row of ``scan_targets``, each over its own range."""
     targets = read_table(spark, data_dir, "scan_targets")
@@ -615,7 +620,7 @@ def sampled_star_stats(
     """
     full = all_targets_detector(spark, data_dir, checkpoint=False)
     sampled = sample_cohort(full.cohort(), fraction, seed)
-    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled).checkpointed()
+    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled)
     s = d.star_stats()
     n = d.cohort().groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
     scale = 1.0 / fraction
