@@ -138,12 +138,15 @@ def actor_overlap_measures(edges: DataFrame, counts: DataFrame) -> DataFrame:
     * n_x_overlap = total / (N - 1); p_x_overlap = total / ((N - 1) |S(a)|);
     * x_overlap = values of S(a) with freq >= 2.
 
-    ``freq`` is a partial aggregation by value, joined back to the edges; hot
-    values (the target repo, ``no org``) are split by AQE's skew-join handling.
+    ``freq`` is a partial aggregation by value, joined back to the edges with
+    hot values (the target repo, ``no org``, common event labels) broadcast
+    and the rest shuffled (:func:`~starsift.operators.skew.split_hot_join`).
     Targets with fewer than two actors give no rows.
     """
+    from starsift.operators.skew import split_hot_join
+
     freq = edges.groupBy("target_repo", "dim", "value").agg(F.count(F.lit(1)).alias("freq"))
-    e = edges.join(freq, ["target_repo", "dim", "value"])
+    e = split_hot_join(edges, freq, ["target_repo", "dim", "value"], "freq")
     aggs = []
     for d in DIMS:
         is_d = F.col("dim") == d

@@ -38,9 +38,15 @@ def repo_actor_counts(light_edges: DataFrame) -> DataFrame:
 def shared_repo_edges(
     light_edges: DataFrame, n_actors: DataFrame, rules: ArchiveRules = DEFAULT_ARCHIVE_RULES
 ) -> DataFrame:
-    """Edges on repos with at least ``min_repo_actors`` light actors, the only ones that pair."""
-    shared = n_actors.where(F.col("n_actors") >= rules.min_repo_actors).select(*RKEY)
-    return light_edges.join(shared, RKEY, "left_semi")
+    """Edges on repos with at least ``min_repo_actors`` light actors, the only ones that pair.
+
+    The target repo holds an edge of every light actor, so hot repos are
+    split off and broadcast (:func:`~starsift.operators.skew.split_hot_join`).
+    """
+    from starsift.operators.skew import split_hot_join
+
+    shared = n_actors.where(F.col("n_actors") >= rules.min_repo_actors)
+    return split_hot_join(light_edges, shared, RKEY, "n_actors", how="left_semi")
 
 
 def _pair_rows(shared_edges: DataFrame) -> DataFrame:

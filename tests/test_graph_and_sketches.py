@@ -56,3 +56,19 @@ def test_approx_counts_within_bounds(spark, sf001):
         if n < 100:
             assert est[day] == n
         assert abs(est[day] - n) <= 0.03 * n
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from starsift.operators.skew import split_hot_join
+
+    # one key holds most rows, the others few
+    rows = [("hot", i) for i in range(500)] + [(f"k{i % 37}", i) for i in range(300)] + [("alone", 1)]
+    big = spark.createDataFrame(rows, "key string, v int")
+    weights = big.groupBy("key").count().withColumnRenamed("count", "w").where("key != 'alone'")
+    plain = Counter(tuple(r) for r in big.join(weights, ["key"]).select("key", "v", "w").collect())
+    split = Counter(tuple(r) for r in split_hot_join(big, weights, ["key"], "w", max_hot=10).select("key", "v", "w").collect())
+    assert split == plain
+    semi = Counter(tuple(r) for r in split_hot_join(big, weights, ["key"], "w", "left_semi", max_hot=10).collect())
+    assert semi == Counter(tuple(r) for r in big.join(weights, ["key"], "left_semi").collect())
