@@ -93,3 +93,8 @@ def preview(stargazers: DataFrame, n: int = 5) -> DataFrame:
     total = stargazers.select(F.count(F.lit(1)).cast("long")).scalar()
     first = stargazers.orderBy("date", "user").limit(n)
     return first.select("user", "date", total.alias("total"))
+
+
+def sort_by_date(df: DataFrame, tie_break: str) -> DataFrame:
+    """Rows in ascending date order, ties broken by ``tie_break`` so the order is total."""
+    return df.orderBy("date", tie_break)

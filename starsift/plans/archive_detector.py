@@ -48,6 +48,7 @@ class ArchiveDetector:
     actions_table: DataFrame | None = None
     materialize: bool = False
     cohort_table: DataFrame | None = None
+    star_repos: tuple[str, ...] | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name, build, reused: bool = False):
@@ -63,7 +64,12 @@ class ArchiveDetector:
 
     # cohort and actions
     def target_star_events(self) -> DataFrame:
-        return self._get("stars", lambda: C.target_star_events(self.archive, self.targets, self.rules))
+        """Star events on each target; with ``star_repos`` (the targets' names)
+        the name filter is also a literal one that reaches the scan."""
+        archive = self.archive
+        if self.star_repos is not None:
+            archive = archive.where(F.col("repo_name").isin(list(self.star_repos)))
+        return self._get("stars", lambda: C.target_star_events(archive, self.targets, self.rules))
 
     def cohort(self) -> DataFrame:
         if self.cohort_table is not None:
@@ -212,7 +218,8 @@ class ArchiveDetector:
     def with_rules(self, rules: ArchiveRules) -> "ArchiveDetector":
         """The same inputs scored under other cut-offs (actions and edges are reused)."""
         return ArchiveDetector(
-            self.archive, self.targets, rules, self.actions_table, self.materialize, self.cohort_table
+            self.archive, self.targets, rules, self.actions_table, self.materialize, self.cohort_table,
+            self.star_repos,
         )
 
     def checkpointed(self) -> "ArchiveDetector":
@@ -227,7 +234,8 @@ class ArchiveDetector:
             return self
         actions = self.actions_table if self.actions_table is not None else materialize(self.actions())
         return ArchiveDetector(
-            self.archive, self.targets, self.rules, actions, materialize=True, cohort_table=self.cohort_table
+            self.archive, self.targets, self.rules, actions, materialize=True,
+            cohort_table=self.cohort_table, star_repos=self.star_repos,
         )
 
 

@@ -33,6 +33,7 @@ from starsift.sources.tables import (
     archive_in_range,
     read_table,
     target_bounds,
+    target_names,
     targets_frame,
 )
 
@@ -53,7 +54,7 @@ def detector(
     several outputs read are stored once (see ``ArchiveDetector.checkpointed``).
     """
     archive = archive_in_range(spark, data_dir, target.start_day, target.end_day)
-    d = ArchiveDetector(archive, targets_frame(spark, [target]), rules)
+    d = ArchiveDetector(archive, targets_frame(spark, [target]), rules, star_repos=(target.repo,))
     return d.checkpointed() if checkpoint else d
 
 
@@ -67,7 +68,7 @@ def all_targets_detector(
     targets = read_table(spark, data_dir, "scan_targets")
     lo, hi = target_bounds(targets)
     archive = archive_in_range(spark, data_dir, lo, hi)
-    d = ArchiveDetector(archive, targets, rules)
+    d = ArchiveDetector(archive, targets, rules, star_repos=target_names(targets))
     return d.checkpointed() if checkpoint else d
 
 
@@ -620,7 +621,7 @@ def sampled_star_stats(
     """
     full = all_targets_detector(spark, data_dir, checkpoint=False)
     sampled = sample_cohort(full.cohort(), fraction, seed)
-    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled)
+    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled, star_repos=full.star_repos)
     s = d.star_stats()
     n = d.cohort().groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
     scale = 1.0 / fraction
