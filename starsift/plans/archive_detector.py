@@ -148,7 +148,9 @@ class ArchiveDetector:
         )
 
     def suspicious_repos(self) -> DataFrame:
-        return self._get("suspicious", lambda: R.suspicious_repos(self.partner_stats(), self.rules))
+        return self._get(
+            "suspicious", lambda: R.suspicious_repos(self.partner_stats(), self.rules), reused=True
+        )
 
     def repo_activity(self) -> DataFrame:
         return self._get("repo_activity", lambda: R.repo_activity(self.light_actions(), self.rules))
@@ -267,7 +269,8 @@ def detect_from_archive(
     stored = ArchiveDetector(detector.archive, detector.targets, detector.rules, actions).checkpointed()
     actor_summary = write_table(stored.actor_summary(), os.path.join(out_dir, "actor_summary"))
     repo_summary = write_table(stored.repo_summary(), os.path.join(out_dir, "repo_summary"))
-    stats = write_table(stored.star_stats(), os.path.join(out_dir, "star_stats"))
+    # The score counts the labels just stored, so no label is computed twice.
+    stats = write_table(L.star_stats(actor_summary, stored.targets), os.path.join(out_dir, "star_stats"))
     views = register_views(
         {
             "actor_overlap": stored.actor_overlap(),
