@@ -515,7 +515,8 @@ def suspicious_repo_campaigns(spark: SparkSession, data_dir: str, target: ScanTa
     """Connected groups of suspicious repos (other than the target) that pair with each other."""
     from starsift.operators.graph import connected_components
 
-    d = detector(spark, data_dir, target)
+    # Nodes and edges both read the pair counts and suspicious repos: store them once.
+    d = detector(spark, data_dir, target, checkpoint=True)
     sus = d.suspicious_repos().where(F.col("repo") != F.col("target_repo")).select("target_repo", "repo")
     pairs = (
         d.pair_counts()
@@ -538,8 +539,13 @@ def ring_actor_groups(spark: SparkSession, data_dir: str, target: ScanTarget = D
     """
     from starsift.operators.graph import connected_components
 
+    from starsift.session import materialize
+
     d = detector(spark, data_dir, target)
-    cl = d.actor_labels().where(F.col("fake_acct") == CLUSTER).select("target_repo", "actor", "spammy_repo_overlap")
+    # Nodes and edges both read the clustered accounts; store them once.
+    cl = materialize(
+        d.actor_labels().where(F.col("fake_acct") == CLUSTER).select("target_repo", "actor", "spammy_repo_overlap")
+    )
     links = cl.select("target_repo", "actor", F.explode("spammy_repo_overlap").alias("repo")).where(
         F.col("repo") != F.col("target_repo")
     )
