@@ -107,11 +107,11 @@ def train_and_score(current: DataFrame, stars: DataFrame, reviews: DataFrame, se
 # Cut-offs of the profile rule that can be re-fitted, with the direction in
 # which a profile passes: "le" passes at or below the cut-off, "gt" above it.
 FITTABLE = [
-    ("followers", "followers", "le", 1),
-    ("following", "following", "le", 1),
-    ("public_gists", "public_gists", "le", 0),
-    ("public_repos", "public_repos", "le", 4),
-    ("created_after", "created_day", "gt", None),
+    ("followers", "followers", "le"),
+    ("following", "following", "le"),
+    ("public_gists", "public_gists", "le"),
+    ("public_repos", "public_repos", "le"),
+    ("created_after", "created_day", "gt"),
 ]
 
 
@@ -141,7 +141,7 @@ def rule_fit(classified_reviewed: DataFrame, rules: ProfileRules = DEFAULT_PROFI
         "created_after": None,
     }
     parts = []
-    for name, value, direction, _ in FITTABLE:
+    for name, value, direction in FITTABLE:
         others = [F.col(f"c_{n}") for n in P.CONDITIONS if n != name]
         ok = others[0]
         for c in others[1:]:

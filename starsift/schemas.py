@@ -76,28 +76,6 @@ SCAN_TARGETS = T.StructType(
     ]
 )
 
-# One raw event line, as the archive publishes it. Nested values the archive
-# does not read stay JSON text.
-RAW_EVENT = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("type", T.StringType()),
-        T.StructField(
-            "actor",
-            T.StructType(
-                [
-                    T.StructField("login", T.StringType()),
-                    T.StructField("avatar_url", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("repo", T.StructType([T.StructField("name", T.StringType())])),
-        T.StructField("org", T.StructType([T.StructField("login", T.StringType())])),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
-
 TABLE_SCHEMAS = {
     "archive_events": ARCHIVE_EVENTS,
     "archive_lines": ARCHIVE_LINES,
