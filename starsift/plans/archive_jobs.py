@@ -45,13 +45,15 @@ def detector(
     data_dir: str,
     target: ScanTarget = DEFAULT_TARGET,
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES,
-    checkpoint: bool = False,
+    checkpoint: bool = True,
 ) -> ArchiveDetector:
     """The archive detector for one target.
 
-    A job with one output runs as one plan, in which Spark reuses repeated
-    exchanges. With ``checkpoint`` the actions table and relations that
-    several outputs read are stored once (see ``ArchiveDetector.checkpointed``).
+    With ``checkpoint`` (the default) the actions table, and each relation
+    that several branches read, is stored once (``ArchiveDetector.checkpointed``):
+    the archive is scanned once for the cohort and once for its events, and
+    later stages start from the stored rows instead of repeating the scan in
+    every branch. Jobs that stop at the cohort or the actions pass ``False``.
     """
     archive = archive_in_range(spark, data_dir, target.start_day, target.end_day)
     d = ArchiveDetector(archive, targets_frame(spark, [target]), rules, star_repos=(target.repo,))
@@ -62,7 +64,7 @@ def all_targets_detector(
     spark: SparkSession,
     data_dir: str,
     rules: ArchiveRules = DEFAULT_ARCHIVE_RULES,
-    checkpoint: bool = False,
+    checkpoint: bool = True,
 ) -> ArchiveDetector:
     """The archive detector for every row of ``scan_targets``, each over its own range."""
     targets = read_table(spark, data_dir, "scan_targets")
@@ -515,8 +517,7 @@ def suspicious_repo_campaigns(spark: SparkSession, data_dir: str, target: ScanTa
     """Connected groups of suspicious repos (other than the target) that pair with each other."""
     from starsift.operators.graph import connected_components
 
-    # Nodes and edges both read the pair counts and suspicious repos: store them once.
-    d = detector(spark, data_dir, target, checkpoint=True)
+    d = detector(spark, data_dir, target)
     sus = d.suspicious_repos().where(F.col("repo") != F.col("target_repo")).select("target_repo", "repo")
     pairs = (
         d.pair_counts()
@@ -627,7 +628,9 @@ def sampled_star_stats(
     """
     full = all_targets_detector(spark, data_dir, checkpoint=False)
     sampled = sample_cohort(full.cohort(), fraction, seed)
-    d = ArchiveDetector(full.archive, full.targets, full.rules, cohort_table=sampled, star_repos=full.star_repos)
+    d = ArchiveDetector(
+        full.archive, full.targets, full.rules, cohort_table=sampled, star_repos=full.star_repos
+    ).checkpointed()
     s = d.star_stats()
     n = d.cohort().groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
     scale = 1.0 / fraction
