@@ -234,7 +234,13 @@ class ArchiveDetector:
 
         if self.actions_table is not None and self.materialize:
             return self
-        actions = self.actions_table if self.actions_table is not None else materialize(self.actions())
+        # Nothing after the actions table reads the raw payload, so the stored
+        # copy leaves out that widest column.
+        actions = (
+            self.actions_table
+            if self.actions_table is not None
+            else materialize(self.actions().drop("payload"))
+        )
         return ArchiveDetector(
             self.archive, self.targets, self.rules, actions, materialize=True,
             cohort_table=self.cohort_table, star_repos=self.star_repos,

@@ -139,7 +139,8 @@ def heavy_actors(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAUL
 
 def light_actions(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
     """Actions of non-heavy cohort actors."""
-    return detector(spark, data_dir, target).light_actions().select(*ACTION_COLUMNS)
+    # The output keeps the raw payload, which stored actions leave out.
+    return detector(spark, data_dir, target, checkpoint=False).light_actions().select(*ACTION_COLUMNS)
 
 
 def low_activity_actors(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
