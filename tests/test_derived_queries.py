@@ -120,3 +120,29 @@ def test_profile_flag_changes_on_snapshots(spark, tmp_path):
     stars_df(spark, stars).write.parquet(f"{folder}/repo_stars.parquet")
     got = [tuple(r) for r in profile_jobs.profile_flag_changes(spark, folder).collect()]
     assert got == [("t/t", "grew", 1, 0)]
+
+
+def test_review_accuracy_matches_brute_force(spark, sf001):
+    from starsift.sources.tables import read_table
+
+    latest = {}
+    for r in read_table(spark, sf001, "reviewed_accounts").collect():
+        if r.login not in latest or r.reviewed_at > latest[r.login][0]:
+            latest[r.login] = (r.reviewed_at, r.verdict == "fake")
+    truth = {k: v[1] for k, v in latest.items()}
+    calls = {
+        "archive": {r.actor: "suspected" in r.fake_acct for r in archive_jobs.actor_labels(spark, sf001).collect()},
+        "profile": {r.username: r.matches_fake_heuristic == 1 for r in profile_jobs.classified_stargazers(spark, sf001).collect()},
+    }
+    got = {r.detector: r for r in profile_jobs.detector_review_accuracy(spark, sf001).collect()}
+    assert set(got) == {"archive", "profile"}
+    for name, positive in calls.items():
+        pairs = [(positive[k], truth[k]) for k in positive if k in truth]
+        tp = sum(p and t for p, t in pairs)
+        fp = sum(p and not t for p, t in pairs)
+        fn = sum(t and not p for p, t in pairs)
+        tn = sum(not p and not t for p, t in pairs)
+        r = got[name]
+        assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, tn)
+        assert r.precision == (tp / (tp + fp) if tp + fp else None)
+        assert r.recall == (tp / (tp + fn) if tp + fn else None)
