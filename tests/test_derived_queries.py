@@ -146,3 +146,21 @@ def test_review_accuracy_matches_brute_force(spark, sf001):
         assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, tn)
         assert r.precision == (tp / (tp + fp) if tp + fp else None)
         assert r.recall == (tp / (tp + fn) if tp + fn else None)
+
+
+def test_pipeline_run_writes_tables_and_views_and_repeats(spark, sf001):
+    import os
+
+    from starsift.session import job_dir
+
+    first = [tuple(r) for r in archive_jobs.archive_detector_run(spark, sf001).collect()]
+    out = job_dir(spark, "archive_detector_run", sf001, TARGET)
+    tables = {}
+    for name in ("actions", "actor_summary", "repo_summary", "star_stats"):
+        tables[name] = sorted(map(repr, spark.read.parquet(os.path.join(out, name)).collect()))
+    for view in ("actor_overlap", "repo_overlap", "suspicious_repos"):
+        assert spark.table(view).count() > 0
+    second = [tuple(r) for r in archive_jobs.archive_detector_run(spark, sf001).collect()]
+    assert first == second
+    for name, rows in tables.items():
+        assert sorted(map(repr, spark.read.parquet(os.path.join(out, name)).collect())) == rows, name
