@@ -164,3 +164,23 @@ def test_pipeline_run_writes_tables_and_views_and_repeats(spark, sf001):
     assert first == second
     for name, rows in tables.items():
         assert sorted(map(repr, spark.read.parquet(os.path.join(out, name)).collect())) == rows, name
+
+
+def test_profile_run_writes_tables_and_report(spark, sf001):
+    import glob
+    import os
+
+    from starsift.session import job_dir
+
+    classified = profile_jobs.profile_detector_run(spark, sf001)
+    n = classified.count()
+    out = job_dir(spark, "profile_detector_run", sf001, TARGET.repo)
+    local = out[len("file:"):] if out.startswith("file:") else out
+    for name in ("classified_stargazers", "star_history", "profile_score", "flagged_users"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0, name
+    (csv,) = glob.glob(os.path.join(local, "real_vs_raw_report", "*.csv"))
+    with open(csv, encoding="utf-8") as f:
+        header = f.readline().strip().split(",")
+    assert header == ["repo", "date", "raw_count", "real_count", "raw_total", "real_total"]
+    history = spark.read.parquet(os.path.join(out, "star_history")).orderBy("date").collect()
+    assert history[-1].raw_total == n
