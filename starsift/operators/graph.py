@@ -1,12 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Iterative minimum-label propagation with pointer jumping: every node starts
-with its own id as label; each round a node takes the smallest label among
-itself and its neighbours, then the label of its label. Each round is a join
-and an aggregation. The loop on the driver runs over rounds only (until no
-label changes), never over data, and lineage is cut by a reliable checkpoint
-every round. The result is the fixed point: each node labelled with the
-smallest node id of its component, whatever the order of work.
+Alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond"). Edges are kept as (hi, lo) with hi > lo.
+A large-star step hangs a node's larger neighbours on the smallest node it
+knows; a small-star step does the same with its smaller neighbours. The edge
+set shrinks to one star per component, whose centre is its smallest node, in a
+number of rounds that grows with the logarithm of the longest path. The loop on
+the driver runs over rounds only and ends when nothing is left to change.
 """
 
 from __future__ import annotations
@@ -14,33 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.session import materialize
+from starsift.operators.skew import salted_join
+from starsift.session import discard, materialize
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over distinct (hi, lo) edges."""
+    # most nodes of a large component share a centre, so both joins spread a node's edges
+    smallest = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("to"))
+    large = salted_join(edges, smallest, ["lo"], "hi", "left").select("hi", F.coalesce("to", "lo").alias("lo")).distinct()
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("to"))
+    moved = salted_join(large, lowest, ["hi"], "lo")
+    return moved.select(F.when(F.col("lo") == F.col("to"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("to").alias("lo")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node hangs on one centre and no centre hangs on another node."""
+    leaves = edges.groupBy("hi").agg(F.count("*").alias("n"))
+    both = leaves.unionByName(edges.groupBy(F.col("lo").alias("hi")).agg(F.lit(1).cast("long").alias("n")))
+    return both.groupBy("hi").agg(F.sum("n").alias("n")).where("n > 1").isEmpty()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has an edge to a smaller one in its component.
+
+    The component is its smallest node, which has no row of its own. ``edges``
+    has ``src`` and ``dst``; loops and edges with a null end are ignored.
+    """
+    pair = edges.where(F.col("src") != F.col("dst"))
+    stars = materialize(pair.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    while not _is_star_forest(stars):
+        done, stars = stars, materialize(_round(stars))
+        discard(done)
+    return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id in the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (both
-    directions are used). Node ids are strings compared in byte order.
+    directions are used). String ids are compared in byte order.
     """
-
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for i in range(max_rounds):
-        # smallest label among the node and its neighbours
-        from_nbrs = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        hop = labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jumping: take the label of the label
-        left = hop.select(F.col("node").alias("n1"), F.col("label").alias("l1"))
-        right = hop.select(F.col("node").alias("n2"), F.col("label").alias("l2"))
-        jumped = left.join(right, F.col("l1") == F.col("n2"), "left").select(
-            F.col("n1").alias("node"), F.least("l1", F.coalesce("l2", "l1")).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(component_stars(edges), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )

@@ -4,8 +4,9 @@ When every row of ``big`` matches one row of ``weights`` that carries how many
 rows of ``big`` hold that key, the keys are split in two: hot keys, each
 holding more than 1 / ``max_hot`` of all rows, and the rest. Since the weights
 sum to the rows of ``big``, there are fewer than ``max_hot`` hot keys, so they
-are broadcast with a proven size bound; the remaining keys each hold at most
-1 / ``max_hot`` of the rows, so the shuffled join has no hot partition.
+are broadcast with a proven size bound. Their rows are taken out of ``big``
+before the rest is shuffled, so every key in the shuffled join holds at most
+1 / ``max_hot`` of the rows.
 """
 
 from __future__ import annotations
@@ -34,4 +35,17 @@ def split_hot_join(
     is_hot = F.col(weight_col) * F.lit(max_hot) > total
     hot = weights.where(is_hot)
     cold = weights.where(~is_hot)
-    return big.join(F.broadcast(hot), keys, how).unionByName(big.join(cold, keys, how))
+    shuffled = big.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return big.join(F.broadcast(hot), keys, how).unionByName(shuffled.join(cold, keys, how))
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_by: str, how: str = "inner", salts: int = 16) -> DataFrame:
+    """``big.join(small, keys, how)`` in one pass, with each key's rows dealt over ``salts`` partitions.
+
+    For a ``small`` with few rows for each key, such as an aggregate: it is
+    repeated ``salts`` times. ``how`` is 'inner', 'left' or 'left_semi';
+    ``spread_by`` is a column of ``big`` that differs within a key.
+    """
+    spread = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -55,8 +55,44 @@ def materialize(df):
     checkpoint directory and read back: one pass over the plan (a reliable RDD
     checkpoint would compute it twice), columnar storage for the later stages,
     and lineage cut so a lost executor recomputes only from the stored rows.
+    The folder stays until ``discard`` or ``discard_all`` removes it.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "starsift", "work", uuid.uuid4().hex)
+    _stored.append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._stored_at = path
+    return out
+
+
+#: Folders that ``materialize`` made in this process and that still exist.
+_stored: list[str] = []
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    _stored.remove(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def discard(*frames) -> None:
+    """Remove the stored rows behind DataFrames that ``materialize`` returned.
+
+    Call it once nothing that is still to be computed reads them.
+    """
+    for df in frames:
+        if getattr(df, "_stored_at", None) in _stored:
+            _delete(df.sparkSession, df._stored_at)
+
+
+def discard_all(spark: SparkSession) -> int:
+    """Remove every intermediate this process has stored; returns how many.
+
+    For long-lived sessions: call it when the results of the jobs so far have
+    been written, since a result that is still lazy reads these rows.
+    """
+    n = len(_stored)
+    for path in list(_stored):
+        _delete(spark, path)
+    return n

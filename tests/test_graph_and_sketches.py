@@ -44,6 +44,34 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == union_find(nodes, edges)
 
 
+def test_long_descending_path_is_one_component(spark, monkeypatch):
+    from starsift.operators import graph
+
+    rounds = []
+    step = graph._round
+    monkeypatch.setattr(graph, "_round", lambda e: rounds.append(1) or step(e))
+    # 0 - 999 - 998 - ... - 1: the smallest node sits at one end, next to the largest
+    path = [0, *range(999, 0, -1)]
+    got = connected_components(
+        spark.range(1000).withColumnRenamed("id", "node"),
+        spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long"),
+    )
+    assert got.where("component = 0").count() == 1000
+    assert len(rounds) <= 30
+
+
+def test_stored_intermediates_can_be_removed(spark):
+    import os
+
+    from starsift.session import discard, materialize
+
+    df = materialize(spark.range(3))
+    path = df._stored_at
+    assert os.path.isdir(path.removeprefix("file:")) and df.count() == 3
+    discard(df)
+    assert not os.path.exists(path.removeprefix("file:"))
+
+
 def test_approx_counts_within_bounds(spark, sf001):
     archive = read_table(spark, sf001, "archive_events").where(F.col("actor_login").isNotNull())
     est = {r.day: r.est_actors for r in approx_distinct(archive, ["day"], "actor_login", "est_actors").collect()}
@@ -70,5 +98,8 @@ def test_split_hot_join_equals_plain_join(spark):
     plain = Counter(tuple(r) for r in big.join(weights, ["key"]).select("key", "v", "w").collect())
     split = Counter(tuple(r) for r in split_hot_join(big, weights, ["key"], "w", max_hot=10).select("key", "v", "w").collect())
     assert split == plain
+    # the shuffled branch starts from the rows left after the hot keys are taken out
+    plan = split_hot_join(big, weights, ["key"], "w", max_hot=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("Union")[1]
     semi = Counter(tuple(r) for r in split_hot_join(big, weights, ["key"], "w", "left_semi", max_hot=10).collect())
     assert semi == Counter(tuple(r) for r in big.join(weights, ["key"], "left_semi").collect())
