@@ -48,6 +48,8 @@ FIRST_PROBES, LATER_PROBES = 5, 2
 MASS = 60.0
 #: Tokens counted together before their counts are sent on.
 COUNTED_TOKENS = 3_000_000
+#: Texts scored together.
+SCORED_TEXTS = 500
 #: A token this share of the corpus or more is known to every worker; there are at most 2**20.
 FREQUENT = 2.0**-20
 
@@ -113,16 +115,17 @@ class LanguageModel:
     vocabulary: int
     discount: float
 
-    def score(self, toks: np.ndarray) -> float:
-        """The log10 probability of a text's tokens."""
+    def log_probabilities(self, toks: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token of one or more whole texts in a row."""
         distinct, which = np.unique(toks, return_inverse=True)
         level = self.counts.levels(distinct)[which]
         total = max(self.train_tokens, 1)
         unknown = max(self.discount * self.vocabulary, 1.0) / (total + 1)
         alone = np.where(level > 0, (LOWEST[level] - self.discount) / (total + 1), unknown)
         before = HIGHEST[np.concatenate([level[-1:], level[:-1]])]
-        together = LOWEST[self.counts.levels(pairs(toks))]
-        return float(np.log10((together + MASS * alone) / (before + MASS)).sum())
+        distinct, which = np.unique(pairs(toks), return_inverse=True)
+        together = LOWEST[self.counts.levels(distinct)[which]]
+        return np.log10((together + MASS * alone) / (before + MASS))
 
 
 def _counted(docs: DataFrame, grams, segments: int) -> DataFrame:
@@ -222,20 +225,27 @@ def score_texts(docs: DataFrame, is_training: Column, max_bytes: int = 192 << 20
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, SCORED_TEXTS):
+                yield scored_batch(whole.slice(first, SCORED_TEXTS))
+
+    def scored_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, keys, counts = known.value
-        for batch in batches:
-            out: list[list] = [[], [], [], [], [], []]
-            for text in batch.column(3):
-                toks = tokens(text.as_py())
-                distinct, times = np.unique(toks, return_counts=True)
-                at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
-                hit = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
-                rows = (len(toks), int(times[hit].sum()), float((times[hit] * np.log10(counts[at[hit]] + 1.0)).sum()), model.score(toks))
-                for column, value in zip(out, (*rows, distinct[~hit].view(np.int64), times[~hit].astype(np.int32))):
-                    column.append(value)
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-            names = ["row", "doc_id", "held_out", "n_tokens", "n_often", "log_often", "score", "rare", "times"]
-            yield pa.record_batch([*batch.columns[:3], *(pa.array(c, k) for c, k in zip(out, kinds))], names)
+        texts = [tokens(text.as_py()) for text in batch.column(3)]
+        starts = np.cumsum([0] + [len(toks) for toks in texts[:-1]])
+        scores = np.add.reduceat(model.log_probabilities(np.concatenate(texts)), starts)
+        out: list[list] = [[], [], [], [], [], []]
+        for toks, own in zip(texts, scores.tolist()):
+            distinct, times = np.unique(toks, return_counts=True)
+            at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
+            hit = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+            often = times[hit]
+            row = (len(toks), int(often.sum()), float((often * np.log10(counts[at[hit]] + 1.0)).sum()), own)
+            for column, value in zip(out, (*row, distinct[~hit].view(np.int64), times[~hit].astype(np.int32))):
+                column.append(value)
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+        names = ["row", "doc_id", "held_out", "n_tokens", "n_often", "log_often", "score", "rare", "times"]
+        return pa.record_batch([*batch.columns[:3], *(pa.array(c, k) for c, k in zip(out, kinds))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(
