@@ -22,14 +22,27 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def json_value(text: str | Column) -> Column:
+    """The single JSON value that a whole text holds, as a variant; NULL for anything else.
+
+    Parsers stop at the end of the first value, so text after it would go
+    unseen. The text is therefore parsed as the first element of an array whose
+    second and last element is the text's own checksum: only one whole value
+    leaves the checksum in its place.
+    """
+    c = _col(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), F.md5(c), F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5(c), F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_action(payload: str | Column) -> Column:
     """The payload's top-level ``action`` value in compact JSON text.
 
-    A string keeps its double quotes (``"started"``), a number its digits. The
+    A string keeps its double quotes (``"started"``). The
     result is NULL when the payload is NULL, not valid JSON, not an object,
     lacks a top-level action or holds a JSON null there.
     """
-    parsed = F.try_parse_json(_col(payload))
+    parsed = json_value(payload)
     action = F.try_variant_get(parsed, "$.action", "variant")
     return F.nullif(F.to_json(action), F.lit("null"))
 

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import utc_date
+from starsift.functions.columns import json_value, utc_date
 
 
 def is_json_object(text: str | F.Column) -> F.Column:
     """True when the text is exactly one JSON object (surrounding spaces allowed)."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(c)).startswith("OBJECT")
-        & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1),
-        F.lit(False),
-    )
+    return F.coalesce(F.schema_of_variant(json_value(text)).startswith("OBJECT"), F.lit(False))
 
 
 def archive_quality(archive: DataFrame, bot_suffix: str = "[bot]") -> DataFrame:
