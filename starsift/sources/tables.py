@@ -64,18 +64,3 @@ def target_bounds(targets: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """
     row = targets.agg(F.min("start_day").alias("lo"), F.max("end_day").alias("hi")).first()
     return (row["lo"], row["hi"]) if row is not None else (None, None)
-
-
-MAX_LISTED_TARGETS = 10_000
-
-
-def target_names(targets: DataFrame) -> tuple[str, ...] | None:
-    """Names of the listed targets, for a literal filter at the scan.
-
-    The target list is a configuration table; past ``MAX_LISTED_TARGETS``
-    names the filter is left to the join alone and ``None`` is returned.
-    """
-    rows = targets.select("target_repo").distinct().limit(MAX_LISTED_TARGETS + 1).collect()
-    if len(rows) > MAX_LISTED_TARGETS:
-        return None
-    return tuple(r["target_repo"] for r in rows)
