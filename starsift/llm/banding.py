@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph import component_stars
 from starsift.operators.skew import salted_join
-from starsift.session import materialize
+from starsift.session import discard, materialize
 
 #: Members of a divided band that all others in it are compared with in one round.
 PIVOTS = 8
@@ -30,21 +30,27 @@ def shared_bands(banded: DataFrame) -> DataFrame:
 def links_within_bands(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(src, dst) edges whose components are the classes of similar items.
 
-    ``members`` comes from ``shared_bands``. ``similar`` takes distinct
-    (src, dst) pairs and returns those whose items are similar.
+    ``members`` comes from ``shared_bands`` and is removed once it has been
+    read. ``similar`` takes distinct (src, dst) pairs and returns those whose
+    items are similar.
     """
     # an item from which many were made shares most bands with most of them
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     pivots = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("dst"))
     pairs = salted_join(members, pivots, ["band"], "id").where("id != dst").select(F.col("id").alias("src"), "dst")
-    links, seed = similar(pairs.distinct()), 0
+    links, seed, spent = similar(pairs.distinct()), 0, []
     while True:
         stars, seed = materialize(component_stars(links)), seed + 1
-        labelled = members.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+        discard(*spent)
+        labelled = members.select("band", "id").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", F.coalesce("component", "id").alias("label")
         )
-        divided = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-        members = materialize(salted_join(labelled, divided.select("band"), ["band"], "id", "left_semi"))
+        # two members have been compared already
+        divided = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n"))
+        divided = divided.where("a != b and n > 2").select("band")
+        left = materialize(salted_join(labelled, divided, ["band"], "id", "left_semi"))
+        discard(members)
+        members = left
         order = F.xxhash64("id", F.lit(seed))
         pivots = members.groupBy("band", F.pmod(order, F.lit(PIVOTS))).agg(F.max_by(F.struct("id", "label"), order).alias("p"))
         pivots = pivots.select("band", F.col("p.id").alias("dst"), F.col("p.label").alias("other"))
@@ -54,4 +60,4 @@ def links_within_bands(members: DataFrame, similar: Callable[[DataFrame], DataFr
         links = stars.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         if found.isEmpty():
             return links
-        links, members = links.union(found), members.select("band", "id")
+        links, spent = links.union(found), [stars, found]
