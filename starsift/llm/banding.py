@@ -2,7 +2,8 @@
 
 Every member of a band is compared with the band's most central member. In
 bands that are not one component yet, members of different components are then
-compared through pivots drawn anew in each round, until a round finds no link.
+compared through pivots drawn anew in each round, until a round finds no link
+among the band's members.
 The work of a round grows with the size of a band, not with its square.
 """
 
@@ -23,8 +24,12 @@ PIVOTS = 8
 
 def shared_bands(banded: DataFrame) -> DataFrame:
     """The rows (band, id) of ``banded`` whose band holds several ids, with their number ``n``."""
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    return materialize(salted_join(banded, shared, ["band"], "id"))
+    banded = materialize(banded)
+    # stored first, so that its size is known when the join is planned
+    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = materialize(salted_join(banded, shared, ["band"], "id"))
+    discard(banded, shared)
+    return members
 
 
 def links_within_bands(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -38,18 +43,20 @@ def links_within_bands(members: DataFrame, similar: Callable[[DataFrame], DataFr
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     pivots = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("dst"))
     pairs = salted_join(members, pivots, ["band"], "id").where("id != dst").select(F.col("id").alias("src"), "dst")
-    links, seed, spent = similar(pairs.distinct()), 0, []
+    links, seed, found, spent = similar(pairs.distinct()), 0, None, []
     while True:
         stars, seed = materialize(component_stars(links)), seed + 1
-        discard(*spent)
         labelled = members.select("band", "id").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", F.coalesce("component", "id").alias("label")
         )
         # two members have been compared already
         divided = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n"))
         divided = divided.where("a != b and n > 2").select("band")
+        if found is not None:
+            linked = found.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+            divided = divided.join(members.join(linked, "id", "left_semi").select("band").distinct(), "band", "left_semi")
         left = materialize(salted_join(labelled, divided, ["band"], "id", "left_semi"))
-        discard(members)
+        discard(members, *spent)
         members = left
         order = F.xxhash64("id", F.lit(seed))
         pivots = members.groupBy("band", F.pmod(order, F.lit(PIVOTS))).agg(F.max_by(F.struct("id", "label"), order).alias("p"))

@@ -5,10 +5,12 @@ similarity of at least 0.8, form a component, and of each component the line
 that comes first (by document id, then position) stays.
 
 1. Equal lines are one from the start.
-2. A line's signature is the MinHash of character shingles: those that start at
-   a word and reach over three of them or, in lines of few or very long words,
-   those of five characters at every position. At 0.8 a pair keeps almost half
-   of them, so eight bands of one coordinate find it with 99 % probability.
+2. A line's signature is the MinHash of character shingles. Lines of many words
+   take those that start at a word and reach over three: at 0.8 a pair keeps
+   almost half of them, so eight bands of one coordinate find it with 99 %
+   probability. Lines of few words take those of five characters at every
+   position, in eight bands of two neighbouring coordinates each, for 99.5 %.
+   Lines in between have both signatures, so a word more or less parts no pair.
 3. Lines that share a band are compared exactly (see ``banding``).
 4. A distributed union-find joins the links to components.
 
@@ -19,93 +21,85 @@ a null id take no part and stay as they are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.banding import links_within_bands, shared_bands
 from starsift.operators.graph import component_stars
 from starsift.operators.skew import salted_join
-from starsift.session import materialize
+from starsift.session import discard, materialize
 
 MIN_CHARS = 20
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS = 8
+#: Lines with at least the first number of word runs are signed by them, lines with fewer than the second by characters.
+MANY_WORDS, FEW_WORDS = 10, 14
 
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also if a lambda inside refers to it."""
-    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
-
-
-def _shingles(line: Column) -> Column:
-    """The distinct runs of five characters of a line, as hashes."""
-
-    def runs(chars: Column) -> Column:
-        at = F.sequence(F.lit(0), F.greatest(F.size(chars) - SHINGLE_CHARS, F.lit(0)))
-        return F.transform(at, lambda i: F.xxhash64(*[F.get(chars, i + k) for k in range(SHINGLE_CHARS)]))
-
-    return F.array_distinct(_bound(F.split(line, ""), runs))
+_CHARACTER_RUNS = f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
+_WORD_RUNS = "(?<![^ ])(?=([^ ]++ ++[^ ]++ ++[^ ]++))"
 
 
-def _word_shingles(line: Column) -> Column:
-    """The runs of characters that start at a word and reach over three, as hashes."""
+def _runs(line: str, pattern: str) -> Column:
+    """Every match of the pattern's group in a line, overlapping ones included."""
+    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
-    def runs(words: Column) -> Column:
-        each = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-        return F.slice(each, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
 
-    return _bound(F.split(line, " "), runs)
-
-
-def _signature(line: Column) -> Column:
-    """One MinHash coordinate for each band."""
-    # few or very long words: an edit would leave too few runs whole
-    n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    runs = F.when((n_words >= 12) & (F.length(line) <= 20 * n_words), _word_shingles(line)).otherwise(_shingles(line))
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, key) of each line that takes part; equal keys mean equal lines."""
+    each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return each.where(F.length("line") >= MIN_CHARS).withColumn("key", F.xxhash64("line"))
 
-    def smallest(runs: Column, band: int) -> Column:
-        return F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(band))))
 
-    return _bound(runs, lambda runs: F.array(*[smallest(runs, band) for band in range(BANDS)]))
+def _bands(lines: DataFrame) -> DataFrame:
+    """(id, band) for every distinct line."""
+    words = lines.select("key", "line", _runs("line", _WORD_RUNS).alias("words"))
+    none = F.array().cast("array<string>")
+    # runs over few, very long words would not outlast an edit
+    many = (F.size("words") >= MANY_WORDS) & (F.length("line") <= 20 * F.size("words"))
+    few = (F.size("words") < FEW_WORDS) | (F.length("line") > 16 * F.size("words"))
+    runs = F.concat(F.when(many, F.col("words")).otherwise(none), F.when(few, _runs("line", _CHARACTER_RUNS)).otherwise(none))
+    each = words.select("key", F.explode(runs).alias("run"))
+    each = each.select("key", (F.length("run") > SHINGLE_CHARS).alias("wide"), F.xxhash64("run").alias("run"))
+    # all runs of a line are in one task, so what is shuffled is one row for each line
+    lowest = [F.min(F.xxhash64("run", F.lit(i))).alias(f"m{i}") for i in range(BANDS)]
+    signed = each.groupBy("key", "wide").agg(*lowest)
+    bands = [F.xxhash64(F.lit(i), f"m{i}", F.when(~F.col("wide"), F.col(f"m{(i + 1) % BANDS}"))) for i in range(BANDS)]
+    return signed.select(F.col("key").alias("id"), F.explode(F.array(*bands)).alias("band"))
 
 
-def _lines(docs: DataFrame, *more: Column) -> DataFrame:
-    """(doc_id, line_no, line and more) of each line that takes part."""
-    each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return each.where(F.length("line") >= MIN_CHARS).select("doc_id", "line_no", F.xxhash64("line").alias("key"), *more)
+def _shingles(line: str) -> Column:
+    """The distinct runs of five characters of a line."""
+    return F.array_distinct(_runs(line, _CHARACTER_RUNS))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the (src, dst) pairs of lines whose shingle sets reach the similarity."""
-    a, b = (sets.select(F.col("key").alias(end), F.col("set").alias(end + "_set")) for end in ("src", "dst"))
-    shared, joint = F.size(F.array_intersect("src_set", "dst_set")), F.size("src_set") + F.size("dst_set")
-    return pairs.join(a, "src").join(b, "dst").where(shared >= SIMILARITY * (joint - shared)).select("src", "dst")
+    for end in ("src", "dst"):
+        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("size").alias(end + "_size")), end)
+    # sets of too different sizes need no comparison
+    least, most, joint = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size"), F.col("src_size") + F.col("dst_size")
+    pairs = pairs.where(least >= SIMILARITY * most).select("src", "dst", joint.alias("joint"))
+    for end in ("src", "dst"):
+        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("line").alias(end + "_line")), end)
+    shared = F.size(F.array_intersect(_runs("src_line", _CHARACTER_RUNS), _runs("dst_line", _CHARACTER_RUNS)))
+    return pairs.where((1 + SIMILARITY) * shared >= SIMILARITY * F.col("joint")).select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line that an earlier one of its component makes redundant."""
-    lines = materialize(_lines(docs, _signature(F.col("line")).alias("bands")))
-    first = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("bands").alias("bands"))
-    first = materialize(first)
-    banded = first.select(F.col("key").alias("id"), F.posexplode("bands").alias("n", "band"))
-    members = shared_bands(banded.select("id", F.xxhash64("n", "band").alias("band")))
-    wanted = members.select(F.col("id").alias("key")).distinct()
-    # any one copy of a line will do for its text
-    source = salted_join(_lines(docs, F.col("line")), wanted, ["key"], "doc_id").join(
-        first.select("key", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")), ["key", "doc_id", "line_no"], "left_semi"
-    )
-    sets = materialize(source.dropDuplicates(["key"]).select("key", _shingles(F.col("line")).alias("set")))
-    stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, sets)))
-    placed = first.join(stars.withColumnRenamed("node", "key"), "key", "left").select(
-        "key", "first", F.coalesce("component", "key").alias("component")
-    )
-    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = placed.join(kept, "component").select("key", "kept")
-    rows = salted_join(lines.select("doc_id", "line_no", "key"), kept, ["key"], "doc_id")
-    return rows.where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no").distinct()
+    lines = _lines(docs)
+    members = shared_bands(_bands(lines))
+    wanted = materialize(members.select(F.col("id").alias("key")).distinct())
+    texts = salted_join(lines.select("doc_id", "key", "line"), wanted, ["key"], "doc_id")
+    texts = materialize(texts.groupBy("key").agg(F.min("line").alias("line")).withColumn("size", F.size(_shingles("line"))))
+    stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, texts)))
+    discard(wanted, texts)
+    placed = salted_join(lines.select("doc_id", "line_no", "key"), stars.withColumnRenamed("node", "key"), ["key"], "doc_id", "left")
+    placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))
+    place = F.struct("doc_id", "line_no")
+    kept = placed.groupBy("component").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return salted_join(placed, kept, ["component"], "doc_id").where(place != F.col("kept")).select("doc_id", "line_no").distinct()
 
 
 def line_counts(docs: DataFrame) -> DataFrame:
