@@ -19,6 +19,53 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+#: Versions that this process has written, oldest first, for each table.
+_written: dict[str, list[str]] = {}
+_COMPLETE = "_COMPLETE"
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The complete versions of the table at ``path``, oldest first, and the next version's number."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return [], 1
+    names = sorted(n for n in (f.getPath().getName() for f in fs.listStatus(folder)) if n.startswith("version-"))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = [os.path.join(path, n) for n in names if fs.exists(marker(os.path.join(path, n, _COMPLETE)))]
+    return done, int(names[-1].removeprefix("version-")) + 1 if names else 1
+
+
+def current_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The newest complete version of a table that ``replace_table`` keeps, or None if there is none."""
+    done, _ = _versions(spark, path)
+    if not done:
+        return None
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(done[-1])
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path`` and read it back.
+
+    ``df`` may read the current version. Each version has a folder of its own and
+    counts only once its marker file is there, so a write that stops halfway
+    leaves the version before it in force. The last two versions stay, for jobs
+    that still read the older one; of earlier ones, those that this process wrote
+    are removed. A table takes one writer at a time.
+    """
+    spark = df.sparkSession
+    version = os.path.join(path, f"version-{_versions(spark, path)[1]:09d}")
+    df.write.parquet(version)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(version).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(new_path(os.path.join(version, _COMPLETE))).close()
+    mine = _written.setdefault(path, [])
+    mine.append(version)
+    while len(mine) > 2:
+        fs.delete(new_path(mine.pop(0)), True)
+    return spark.read.schema(df.schema).parquet(version)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Rebuild each named table in full under ``out_dir``; returns them read back."""
     return {name: write_table(df, os.path.join(out_dir, name)) for name, df in tables.items()}
