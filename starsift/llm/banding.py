@@ -1,17 +1,22 @@
 """Similar items found through bands they share, without comparing all pairs of a band.
 
-Every member of a band is compared with the band's most central member. In
-bands that are not one component yet, members of different components are then
-compared through pivots drawn anew in each round, until a round finds no link
-among the band's members.
-The work of a round grows with the size of a band, not with its square.
+Every member of a band is compared with the band's most central member. Where
+that finds links but leaves the band in several components, members of different
+components are compared through pivots drawn anew in each round, as long as
+rounds join many of the band's components. This joins large groups of similar items
+with work that grows with their size, not with its square.
+
+What is still divided then goes through an exact join: two sets that reach the
+similarity share one of their rarest elements, so members of different
+components are compared if they do. No similar pair of a band is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph import component_stars
@@ -20,6 +25,10 @@ from starsift.session import discard, materialize
 
 #: Members of a divided band that all others in it are compared with in one round.
 PIVOTS = 8
+#: Share of a band's components that may be left after a round for the next one to be worth its work.
+PROGRESS = 0.9
+#: Counters that elements are dealt over to tell rare ones from frequent ones.
+COUNTERS = 1 << 20
 
 
 def shared_bands(banded: DataFrame) -> DataFrame:
@@ -32,39 +41,100 @@ def shared_bands(banded: DataFrame) -> DataFrame:
     return members
 
 
-def links_within_bands(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _frequency(sets: DataFrame) -> Callable[[Column], Column]:
+    """How frequent an element is, on a logarithmic scale of one byte.
+
+    Elements that share a counter count together. That can only add pairs to
+    compare, since any order of elements that is the same for all sets will do.
+    """
+    slot = lambda e: F.pmod(e, F.lit(COUNTERS)).cast("int")
+    counted = sets.select(F.explode("elements").alias("e")).groupBy(slot(F.col("e")).alias("slot")).agg(F.count("*").alias("n")).toArrow()
+    scale = np.zeros(COUNTERS, np.uint8)
+    scale[counted.column("slot").to_numpy()] = np.minimum(6 * np.log2(counted.column("n").to_numpy()), 255)
+    table = F.lit(scale.tobytes())
+    return lambda e: F.substring(table, slot(e) + 1, F.lit(1))
+
+
+def pairs_by_rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct (src, dst) pairs with every pair of different labels whose sets can reach the Jaccard similarity.
+
+    ``sets`` has the columns id, label and ``elements``, an array of distinct
+    hashes. With elements ordered from rare to frequent, the first one that such
+    a pair shares is near the start of both sets, or too few would be left to share.
+    """
+    frequency = _frequency(sets)
+    ordered = F.array_sort(F.transform("elements", lambda e: F.struct(frequency(e).alias("often"), e.alias("e"))))
+    size, slack = F.col("size"), 1e-9
+    start = lambda share: (size - F.ceil(share * size - slack) + 1).cast("int")
+    rare = sets.where(F.size("elements") > 0).select("id", "label", F.size("elements").alias("size"), ordered.alias("ordered"))
+    rare = rare.select("id", "label", "size", F.posexplode(F.slice("ordered", F.lit(1), start(similarity))).alias("at", "x"))
+    rare = materialize(rare.select("id", "label", "size", "at", F.col("x.e").alias("e")))
+    # the smaller set of a pair shares an element even earlier
+    share = 2 * similarity / (1 + similarity)
+    small = rare.where(F.col("at") < start(share))
+    # components meet before their members do, so those of a large one are not paired with each other
+    met = small.select("e", "label").distinct().join(rare.select("e", F.col("label").alias("other")).distinct(), "e").where("label != other")
+    met = materialize(met)
+    a = salted_join(small, met, ["e", "label"], "id").select("e", "other", F.col("id").alias("a"), F.col("size").alias("n"), (size - F.col("at")).alias("left"))
+    b = rare.select("e", F.col("label").alias("other"), F.col("id").alias("b"), F.col("size").alias("m"), (size - F.col("at")).alias("rest"))
+    fits = (F.col("n") <= F.col("m")) & (F.col("n") >= similarity * F.col("m") - slack)
+    enough = F.least("left", "rest") >= share / 2 * (F.col("n") + F.col("m")) - slack
+    pairs = a.join(b, ["e", "other"]).where(fits & enough)
+    pairs = materialize(pairs.select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct())
+    discard(rare, met)
+    return pairs
+
+
+def links_within_bands(
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], elements: Callable[[DataFrame], DataFrame], similarity: float
+) -> DataFrame:
     """(src, dst) edges whose components are the classes of similar items.
 
     ``members`` comes from ``shared_bands`` and is removed once it has been
     read. ``similar`` takes distinct (src, dst) pairs and returns those whose
-    items are similar.
+    items are similar: those whose sets reach the Jaccard ``similarity``.
+    ``elements`` takes distinct ids and returns these sets as (id, elements).
     """
     # an item from which many were made shares most bands with most of them
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     pivots = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("dst"))
     pairs = salted_join(members, pivots, ["band"], "id").where("id != dst").select(F.col("id").alias("src"), "dst")
-    links, seed, found, spent = similar(pairs.distinct()), 0, None, []
+    found, seed, going = materialize(similar(pairs.distinct())), 0, members.select("band", "id", F.col("n").alias("k"))
+    links, spent = found, [found]
     while True:
         stars, seed = materialize(component_stars(links)), seed + 1
-        labelled = members.select("band", "id").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("label")
-        )
-        # two members have been compared already
-        divided = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n"))
-        divided = divided.where("a != b and n > 2").select("band")
-        if found is not None:
-            linked = found.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-            divided = divided.join(members.join(linked, "id", "left_semi").select("band").distinct(), "band", "left_semi")
-        left = materialize(salted_join(labelled, divided, ["band"], "id", "left_semi"))
-        discard(members, *spent)
-        members = left
+        left = materialize(_divided(going, stars).where(F.col("k") <= PROGRESS * F.col("before")).drop("before"))
+        discard(going, *spent)
+        going, spent = left, [stars]
+        if going.isEmpty():
+            break
         order = F.xxhash64("id", F.lit(seed))
-        pivots = members.groupBy("band", F.pmod(order, F.lit(PIVOTS))).agg(F.max_by(F.struct("id", "label"), order).alias("p"))
+        pivots = going.groupBy("band", F.pmod(order, F.lit(PIVOTS))).agg(F.max_by(F.struct("id", "label"), order).alias("p"))
         pivots = pivots.select("band", F.col("p.id").alias("dst"), F.col("p.label").alias("other"))
-        pairs = salted_join(members, pivots, ["band"], "id").where("label != other")
+        pairs = salted_join(going, pivots, ["band"], "id").where("label != other")
         pairs = pairs.select(F.greatest("id", "dst").alias("src"), F.least("id", "dst").alias("dst"))
         found = materialize(similar(pairs.distinct()))
-        links = stars.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        if found.isEmpty():
-            return links
-        links, spent = links.union(found), [stars, found]
+        links = stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found)
+        spent = [stars, found]
+    open_ids = materialize(_divided(members.withColumn("k", F.col("n")), stars).select("id", "label").distinct())
+    discard(members, going)
+    sets = materialize(elements(open_ids.select("id")).join(open_ids, "id"))
+    pairs = pairs_by_rare_elements(sets, similarity)
+    found = materialize(similar(pairs))
+    discard(open_ids, sets, pairs)
+    return stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found)
+
+
+def _divided(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """(band, id, label, k, before) of the members of bands that are in several components.
+
+    ``k`` is about how many components a band is in, ``before`` what it was in ``members``.
+    """
+    labelled = members.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("label"), F.col("k").alias("before")
+    )
+    divided = labelled.groupBy("band").agg(
+        F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n"), F.approx_count_distinct("label", 0.02).alias("k")
+    )
+    # two members have been compared already
+    return salted_join(labelled, divided.where("a != b and n > 2").select("band", "k"), ["band"], "id")

@@ -93,7 +93,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = materialize(members.select(F.col("id").alias("key")).distinct())
     texts = salted_join(lines.select("doc_id", "key", "line"), wanted, ["key"], "doc_id")
     texts = materialize(texts.groupBy("key").agg(F.min("line").alias("line")).withColumn("size", F.size(_shingles("line"))))
-    stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, texts)))
+    hashes = F.transform(_shingles("line"), lambda run: F.xxhash64(run)).alias("elements")
+    elements = lambda ids: texts.join(ids.withColumnRenamed("id", "key"), "key", "left_semi").select(F.col("key").alias("id"), hashes)
+    stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, texts), elements, SIMILARITY))
     discard(wanted, texts)
     placed = salted_join(lines.select("doc_id", "line_no", "key"), stars.withColumnRenamed("node", "key"), ["key"], "doc_id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))

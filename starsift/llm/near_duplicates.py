@@ -145,14 +145,35 @@ def _packed_shingles(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(pack, f"id {kind}, packed binary")
 
 
+def _unpacked(x: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles and weights of a packed set."""
+    n = len(x) // 12
+    return np.frombuffer(x, np.uint64, n), np.frombuffer(x, np.uint32, n, 8 * n).astype(np.int64)
+
+
+def _elements(packed: DataFrame) -> DataFrame:
+    """(id, elements): each shingle as many times as it occurs, each time under another name.
+
+    The plain Jaccard similarity of these sets is the weighted one of the shingles.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = []
+            for x in batch.column(1):
+                runs, counts = _unpacked(x.as_py())
+                nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                named.append(mix(np.repeat(runs, counts) + nth.astype(np.uint64)).view(np.int64))
+            yield pa.record_batch([batch.column(0), pa.array(named, pa.list_(pa.int64()))], ["id", "elements"])
+
+    kind = packed.schema["id"].dataType.simpleString()
+    return packed.select("id", "packed").mapInArrow(name, f"id {kind}, elements array<long>")
+
+
 @F.pandas_udf(BooleanType())
 def _similar(a, b):
     """Whether two packed shingle sets reach the similarity."""
-    def unpack(x):
-        n = len(x) // 12
-        return np.frombuffer(x, np.uint64, n), np.frombuffer(x, np.uint32, n, 8 * n).astype(np.int64)
-
-    return pd.Series([weighted_jaccard(unpack(x), unpack(y)) >= SIMILARITY for x, y in zip(a, b)], dtype=bool)
+    return pd.Series([weighted_jaccard(_unpacked(x), _unpacked(y)) >= SIMILARITY for x, y in zip(a, b)], dtype=bool)
 
 
 def _verified(pairs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -169,7 +190,8 @@ def _links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """
     members = shared_bands(sketches.select("id", F.explode("bands").alias("band")))
     packed = materialize(_packed_shingles(docs.join(members.select("id").distinct(), "id", "left_semi")))
-    return links_within_bands(members, lambda pairs: _verified(pairs, packed))
+    elements = lambda ids: _elements(packed.join(ids, "id", "left_semi"))
+    return links_within_bands(members, lambda pairs: _verified(pairs, packed), elements, SIMILARITY)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
