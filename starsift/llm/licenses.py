@@ -1,7 +1,10 @@
 """Licence detection by sentence rules, with DataFrame functions alone.
 
-A text is cut into sentences at line ends and at full stops before white space;
-each is lower-cased and stripped to letters, digits and single spaces. A
+A text is cut into sentences at blank lines, after copyright lines and at full
+stops before white space, so a sentence may be wrapped over several lines. Each
+is lower-cased and stripped to letters, digits and single spaces, which also
+takes comment marks off. Where a wrapped sentence is not a known one, each of its
+lines is looked up by itself, as notices often stand on a line of their own. A
 sentence that states a licence gets that statement's identifier, and the
 identifiers in order of appearance are matched against the licence rules: a rule
 fires where its identifiers occur next to each other in its order. Rules are
@@ -25,8 +28,23 @@ SENTENCES = {
     "mit-notice": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    ],
+    "as-is": [
+        "the software is provided as is without warranty of any kind express or implied",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
+    ],
+    "gpl-terms": ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"],
+    "version-2-or-later": ["either version 2 of the license or at your option any later version"],
+    "version-3-or-later": ["either version 3 of the license or at your option any later version"],
+    "lgpl-terms": ["you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"],
+    "version-2.1-or-later": ["either version 2 1 of the license or at your option any later version"],
+    "agpl-3.0-later": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    ],
+    "gpl-3.0-later": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     ],
-    "as-is": ["the software is provided as is without warranty of any kind express or implied"],
     "gpl-3.0-notice": [
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
@@ -49,7 +67,14 @@ SENTENCES = {
 #: Licences and the sequences of sentences that stand for them.
 RULES = [
     ("MIT", ["mit-grant", "as-is"]),
+    ("BSD-3-Clause", ["reserved", "bsd-grant", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
+    ("BSD-2-Clause", ["reserved", "bsd-grant"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-3.0-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3.0-later"]),
     ("Apache-2.0", ["apache-2.0-notice", "apache-2.0-comply"]),
     ("Apache-2.0", ["apache-2.0-notice"]),
     ("MIT", ["mit-notice"]),
@@ -71,10 +96,14 @@ RULES = [
 
 def sentence_ids(text: str = "text", sentences: dict[str, list[str]] = SENTENCES) -> Column:
     """The identifiers of the known sentences of a text, in order."""
-    parts = F.split(F.coalesce(F.col(text), F.lit("")), r"\n+|(?<=[.!?;])\s+")
-    words = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+    # a copyright line is a paragraph of its own
+    apart = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"(?im)^([^\p{L}\p{N}\n]*+copyright\b[^\n]*+)$", "$1\n\n")
+    parts = F.split(apart, r"\n[^\p{L}\p{N}\n]*+\n|(?<=:)[ \t\r]*+\n|(?<=[.!?;])(?<!\sv\.)\s+")
     known = F.create_map(*[F.lit(x) for i, texts in sentences.items() for t in texts for x in (t, i)])
-    return F.filter(F.transform(words, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+    look_up = lambda s: F.try_element_at(known, F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+    # the whole sentence if it is known, else those of its lines that are
+    found = F.transform(parts, lambda s: F.when(look_up(s).isNotNull(), F.array(look_up(s))).otherwise(F.transform(F.split(s, "\n"), look_up)))
+    return F.filter(F.flatten(found), lambda i: i.isNotNull())
 
 
 def detect_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES, sentences: dict[str, list[str]] = SENTENCES) -> DataFrame:

@@ -21,3 +21,59 @@ def test_sentences_and_rules(spark):
     got = sorted((r.doc_id, r.licenses) for r in detect_licenses(docs).collect())
     assert got == sorted((i, want) for i, _, want in rows)
     assert detect_licenses(docs.limit(0)).count() == 0
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 Some Author
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY."""
+BSD = """Copyright (c) 2020, Some Author. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+GPL = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful."""
+APACHE = """// Copyright 2020 Some Author
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at"""
+
+
+def test_published_texts_are_recognised_wrapped_or_not(spark):
+    texts = {
+        "MIT": MIT,
+        "BSD-3-Clause": BSD,
+        "GPL-3.0-or-later": GPL.format(":", ",", 3),
+        "GPL-2.0-or-later": GPL.format(";", ";", 2),
+        "Apache-2.0": APACHE,
+        "AGPL-3.0-or-later": GPL.format(":", ",", 3).replace("GNU General", "GNU Affero General"),
+        "LGPL-2.1-or-later": GPL.format(";", ";", 2.1).replace("GNU General", "GNU Lesser General"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed",
+    }
+    unwrapped = {"MIT": "\n\n".join(p.replace("\n", " ") for p in MIT.replace("Author\n", "Author\n\n").split("\n\n"))}
+    rows = [(name, text) for part in (texts, unwrapped) for name, text in part.items()]
+    got = detect_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licenses) for r in got) == sorted((name, [name]) for name, _ in rows)
