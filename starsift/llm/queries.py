@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import language_model, line_dedup, quality, sharding, top_inner_products
+from starsift.llm import filter_audit, host_rules, language_model, line_dedup, quality, sharding, top_inner_products, whitening
 from starsift.llm.decontamination import contamination, items_digest
 from starsift.llm.licenses import detect_licenses
 from starsift.llm.near_duplicates import near_duplicate_classes
@@ -121,3 +121,21 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document has, and which of them repeat earlier ones."""
     return line_dedup.line_counts(table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether it passes the quality rules, its source's verdict included."""
+    judged = host_rules.judge_documents(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components, whitened; components of vectors in 64ths."""
+    rows = table(spark, data_dir, "embeddings").where(top_inner_products.usable("embedding"))
+    white = whitening.whiten(rows.select("vec_id", whitening.whole_steps("embedding", 64, 1_000_000).alias("x")))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source's documents, step by step in every order."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
