@@ -28,7 +28,7 @@ from starsift.operators.cohort import ACTION_COLUMNS, exclude_bots
 from starsift.plans.archive_detector import ArchiveDetector, detect_from_archive
 from starsift.schemas import ARCHIVE_COLUMNS
 from starsift.session import job_dir
-from starsift.sources.sinks import write_table
+from starsift.sources.sinks import replace_table, write_table
 from starsift.sources.tables import (
     archive_in_range,
     read_table,
@@ -651,3 +651,17 @@ def sampled_star_stats(
         ],
         F.col("p_fake").alias("est_p_fake"),
     )
+
+
+# every starred repo
+
+
+def archive_wide_scoring(
+    spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_TARGET.start_day, end: dt.date = DEFAULT_TARGET.end_day
+) -> DataFrame:
+    """Score every repo in the archive that two accounts starred; replaces the stored score table."""
+    from starsift.plans.archive_wide import score_every_repo
+
+    scores = score_every_repo(archive_in_range(spark, data_dir, start, end))
+    stored = replace_table(scores, job_dir(spark, "archive_wide_scoring", data_dir, start, end) + "/star_stats")
+    return stored.select(F.col("target_repo").alias("repo"), *L.STAR_STATS_COLUMNS)
