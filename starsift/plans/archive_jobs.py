@@ -665,3 +665,10 @@ def archive_wide_scoring(
     scores = score_every_repo(archive_in_range(spark, data_dir, start, end))
     stored = replace_table(scores, job_dir(spark, "archive_wide_scoring", data_dir, start, end) + "/star_stats")
     return stored.select(F.col("target_repo").alias("repo"), *L.STAR_STATS_COLUMNS)
+
+
+def star_burst_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of repos that the same accounts starred within the same hour, by day."""
+    from starsift.operators.campaigns import burst_campaigns
+
+    return burst_campaigns(read_table(spark, data_dir, "archive_events"))
