@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.config import DEFAULT_PROFILE_RULES, ProfileRules
@@ -93,3 +93,27 @@ def repos_frame(spark, repos: list[str]) -> DataFrame:
 
 def target_repos(targets: DataFrame) -> DataFrame:
     return targets.select(F.col("target_repo").alias("repo"))
+
+
+def classify_landed_records(spark: SparkSession, stars_path: str, profiles_path: str, out_dir: str) -> DataFrame:
+    """Classify the stargazers of every repo straight from landed API records.
+
+    Writes two tables under ``out_dir``, replacing their last version: ``quarantine``
+    with every invalid record and its reason, and ``classified_stargazers`` with one
+    row for each repo and login that has a valid profile record, the last one fetched.
+    """
+    from starsift.session import discard, materialize
+    from starsift.sources.api_records import read_profile_records, read_star_records
+    from starsift.sources.sinks import replace_table
+
+    stars, profiles = materialize(read_star_records(spark, stars_path)), materialize(read_profile_records(spark, profiles_path))
+    valid = F.col("reason").isNull()
+    bad_stars = stars.where(~valid).select(F.lit("star").alias("kind"), F.col("user_login").alias("login"), F.lit(None).cast("timestamp").alias("fetched_at"), "record", "reason")
+    bad_profiles = profiles.where(~valid).select(F.lit("profile").alias("kind"), "login", "fetched_at", "record", "reason")
+    replace_table(bad_stars.unionByName(bad_profiles), os.path.join(out_dir, "quarantine"))
+    starred = P.star_table(stars.where(valid)).select("repo", F.col("login").alias("user"), F.col("star_date").alias("date"))
+    current = P.current_profiles(profiles.where(valid))
+    classified = P.classify_profiles(P.enrich_stargazers(starred, current))
+    stored = replace_table(classified, os.path.join(out_dir, "classified_stargazers"))
+    discard(stars, profiles)
+    return stored
