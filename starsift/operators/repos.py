@@ -1,15 +1,19 @@
 """Repo-side statistics of the archive detector.
 
-Repos are compared through the light actors they share. Pairs are generated
-through an inverted index (pairwise similarity by self join on the shared
-actor, Elsayed, Lin and Oard, ACL 2008): every light actor emits the ordered
-pairs of its own repos, at most ``heavy_repos`` x (``heavy_repos`` - 1), and
-the pair counts are a partial aggregation. No all-pairs join is made.
+Repos are compared through the light actors they share. Every light actor emits
+the pairs of its own repos, at most ``heavy_repos``, and the pair counts are a
+partial aggregation (pairwise similarity by inverted index, Elsayed, Lin and
+Oard, ACL 2008). No all-pairs join is made. Two things keep this small:
+
+* Actors that touched the same shared repos are merged into one row with a
+  weight first, so a ring costs as much as one account.
+* Every cohort actor has touched the target. The target therefore shares all
+  light actors of a repo with it, and is left out of the pairs that are counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.config import DEFAULT_ARCHIVE_RULES, ArchiveRules
@@ -49,23 +53,29 @@ def shared_repo_edges(
     return split_hot_join(light_edges, shared, RKEY, "n_actors", how="left_semi")
 
 
-def _pair_rows(shared_edges: DataFrame) -> DataFrame:
-    """(target_repo, actor, repo, repo2) for every ordered pair of one actor's repos."""
-    a = shared_edges.select(*KEY, "repo")
-    b = shared_edges.select(*KEY, F.col("repo").alias("repo2"))
-    return a.join(b, KEY).where(F.col("repo") != F.col("repo2"))
+def co_touched(edges: DataFrame, group: str, actor: str, repo: str) -> DataFrame:
+    """(group, repo, repo2, n): actors of a group that touched both repos; each pair once, in order.
+
+    ``edges`` holds each (group, actor, repo) once. Pairs are formed inside an
+    actor's own row, so an actor must have a bounded number of repos.
+    """
+    sets = edges.groupBy(group, actor).agg(F.array_sort(F.collect_list(repo)).alias("_repos")).where(F.size("_repos") > 1)
+    merged = sets.groupBy(group, "_repos").agg(F.count("*").alias("_weight"))
+    first = merged.select(group, "_weight", "_repos", F.posexplode("_repos").alias("_at", repo))
+    second = F.explode(F.slice("_repos", F.col("_at") + 2, F.size("_repos"))).alias(f"{repo}2")
+    return first.select(group, repo, second, "_weight").groupBy(group, repo, f"{repo}2").agg(F.sum("_weight").alias("n"))
 
 
 def repo_pair_counts(
     shared_edges: DataFrame, rules: ArchiveRules = DEFAULT_ARCHIVE_RULES
 ) -> DataFrame:
     """Ordered repo pairs sharing at least ``min_pair_actors`` light actors, with that count."""
-    return (
-        _pair_rows(shared_edges)
-        .groupBy(*PAIR_KEY)
-        .agg(F.count(F.lit(1)).cast("long").alias("n_actor_overlap"))
-        .where(F.col("n_actor_overlap") >= rules.min_pair_actors)
-    )
+    others = shared_edges.where(F.col("repo") != F.col("target_repo"))
+    pairs = co_touched(others, "target_repo", "actor", "repo")
+    with_target = others.groupBy(*RKEY).agg(F.count("*").alias("n")).select(*RKEY, F.col("target_repo").alias("repo2"), "n")
+    once = pairs.unionByName(with_target).where(F.col("n") >= rules.min_pair_actors)
+    sides = F.array(F.struct("repo", "repo2"), F.struct(F.col("repo2").alias("repo"), F.col("repo").alias("repo2")))
+    return once.select("target_repo", F.inline(sides), F.col("n").cast("long").alias("n_actor_overlap"))
 
 
 def repo_partner_stats(pair_counts: DataFrame, n_actors: DataFrame) -> DataFrame:
@@ -103,40 +113,55 @@ def suspicious_repos(
     return partner_stats.where(suspicious_rule(rules)).select(*RKEY)
 
 
+def _repo_aggregates(rules: ArchiveRules) -> list[Column]:
+    """Sets, bounds and counts of a repo. The sets' sizes are bounded by the number of
+    event labels, days in range and owning orgs, never by the cohort."""
+    star = F.when(F.col("is_target_repo") & F.col("is_star"), F.col("created_at"))
+    return [
+        sorted_set("event").alias("events"),
+        F.min("created_at").alias("min_activity"),
+        F.max("created_at").alias("max_activity"),
+        F.min(star).alias("star_time"),
+        sorted_set("date").alias("dates"),
+        F.count(F.lit(1)).alias("n"),
+        sorted_set(F.coalesce(F.col("org"), F.lit(rules.no_org))).alias("orgs"),
+    ]
+
+
+ACTIVITY_COLUMNS = [
+    "events",
+    "min_activity",
+    "max_activity",
+    "star_time",
+    "dates",
+    "n",
+    "orgs",
+    "n_events",
+    "n_dates",
+    "n_actors",
+    "n_orgs",
+    "actions_per_actor",
+]
+
+
+def _with_sizes(repos: DataFrame) -> DataFrame:
+    sizes = {f"n_{d}": F.size(d).cast("long") for d in ("events", "dates", "orgs")}
+    return repos.withColumns(sizes).withColumn("actions_per_actor", (F.col("n") / F.col("n_actors")).cast("double"))
+
+
+def repo_profiles(light_acts: DataFrame, n_actors: DataFrame, rules: ArchiveRules = DEFAULT_ARCHIVE_RULES) -> DataFrame:
+    """Per repo of light actions: everything in :func:`repo_activity` but the list of actors."""
+    g = light_acts.where(F.col("repo").isNotNull()).groupBy(*RKEY).agg(*_repo_aggregates(rules))
+    return _with_sizes(g.join(n_actors, RKEY)).select(*RKEY, *ACTIVITY_COLUMNS)
+
+
 def repo_activity(light_acts: DataFrame, rules: ArchiveRules = DEFAULT_ARCHIVE_RULES) -> DataFrame:
     """Per non-NULL repo of light actions: sorted sets, activity bounds, star time and counts."""
-    g = (
-        light_acts.where(F.col("repo").isNotNull())
-        .groupBy(*RKEY)
-        .agg(
-            sorted_set("event").alias("events"),
-            F.min("created_at").alias("min_activity"),
-            F.max("created_at").alias("max_activity"),
-            F.min(F.when(F.col("is_target_repo") & F.col("is_star"), F.col("created_at"))).alias(
-                "star_time"
-            ),
-            sorted_set("date").alias("dates"),
-            F.count(F.lit(1)).alias("n"),
-            sorted_set("actor").alias("actors"),
-            sorted_set(F.coalesce(F.col("org"), F.lit(rules.no_org))).alias("orgs"),
-        )
-    )
-    return g.select(
-        *RKEY,
-        "events",
-        "min_activity",
-        "max_activity",
-        "star_time",
-        "dates",
-        "n",
-        "actors",
-        "orgs",
-        F.size("events").cast("long").alias("n_events"),
-        F.size("dates").cast("long").alias("n_dates"),
-        F.size("actors").cast("long").alias("n_actors"),
-        F.size("orgs").cast("long").alias("n_orgs"),
-        (F.col("n") / F.size("actors")).cast("double").alias("actions_per_actor"),
-    )
+    named = light_acts.where(F.col("repo").isNotNull())
+    g = named.groupBy(*RKEY).agg(*_repo_aggregates(rules), sorted_set("actor").alias("actors"))
+    sized = _with_sizes(g.withColumn("n_actors", F.size("actors").cast("long")))
+    at = ACTIVITY_COLUMNS.index("orgs")
+    return sized.select(*RKEY, *ACTIVITY_COLUMNS[:at], "actors", *ACTIVITY_COLUMNS[at:])
 
 
 def _repo_small_sets(light_acts: DataFrame, rules: ArchiveRules) -> DataFrame:
@@ -195,6 +220,13 @@ def pair_measures(
     )
 
 
+def _pair_rows(shared_edges: DataFrame) -> DataFrame:
+    """(target_repo, actor, repo, repo2) for every ordered pair of one actor's repos."""
+    a = shared_edges.select(*KEY, "repo")
+    b = shared_edges.select(*KEY, F.col("repo").alias("repo2"))
+    return a.join(b, KEY).where(F.col("repo") != F.col("repo2"))
+
+
 def pair_shared_actors(shared_edges: DataFrame, pair_counts: DataFrame) -> DataFrame:
     """(target_repo, repo, repo2, actor_overlap): the sorted light actors each surviving pair shares."""
     return (
@@ -205,82 +237,107 @@ def pair_shared_actors(shared_edges: DataFrame, pair_counts: DataFrame) -> DataF
     )
 
 
-def repo_shared_actors(shared_edges: DataFrame, pair_counts: DataFrame) -> DataFrame:
-    """(target_repo, repo, actor_overlap): a repo's light actors who also touch one of its partners.
-
-    The union of the pair intersections, taken as distinct (repo, actor) rows
-    of the surviving pairs before collecting, so no per-pair list is built.
-    """
-    return (
-        _pair_rows(shared_edges)
-        .join(pair_counts.select(*PAIR_KEY), PAIR_KEY, "left_semi")
-        .select(*RKEY, "actor")
-        .distinct()
-        .groupBy(*RKEY)
-        .agg(F.array_sort(F.collect_list("actor")).alias("actor_overlap"))
-    )
-
-
 def repo_pairs(measures: DataFrame, shared_actors: DataFrame) -> DataFrame:
     """Ordered pairs of shared repos with their four overlaps and the shared actors."""
     return measures.join(shared_actors, PAIR_KEY)
 
 
 UNION_COLUMNS = ("events_overlap", "dates_overlap", "org_overlap")
+SETS = ("events", "dates", "orgs")
 
 
-def _unions_over_partners(pairs: DataFrame) -> DataFrame:
-    """Per repo: the sorted distinct union of each intersection array over its partners.
+def partner_values(profiles: DataFrame, pair_counts: DataFrame) -> DataFrame:
+    """Each pair of partners once, with its overlap sizes and the shared values that it can add.
 
-    All four arrays are exploded into tagged (column, value) rows and
-    de-duplicated before collecting, in one aggregation, so a repo with many
-    partners (the target pairs with every shared repo) is combined map-side.
+    The target is a partner of every repo here, so values that a repo shares with
+    the target are settled by that pair; every other pair lists only values that
+    the target lacks, mostly none.
+    """
+    hub = profiles.where(F.col("repo") == F.col("target_repo")).select("target_repo", *[F.col(c).alias(f"hub_{c}") for c in SETS])
+    # one row for each target, as long as its event labels, days and orgs
+    sets = profiles.select(*RKEY, *SETS).join(F.broadcast(hub), "target_repo")
+    second = profiles.select("target_repo", F.col("repo").alias("repo2"), *[F.col(c).alias(f"{c}2") for c in SETS])
+    is_target = F.col("repo2") == F.col("target_repo")
+    with_target = pair_counts.where(is_target).join(sets, RKEY)
+    rest = pair_counts.where((F.col("repo") < F.col("repo2")) & ~is_target & (F.col("repo") != F.col("target_repo")))
+    others = rest.join(sets, RKEY).join(second, ["target_repo", "repo2"])
+
+    def measured(pairs: DataFrame, other: str, settled: str | None) -> DataFrame:
+        common = {c: F.array_intersect(c, other.format(c)) for c in SETS}
+        new = {c: F.array_except(v, settled.format(c)) if settled else v for c, v in common.items()}
+        return pairs.select(
+            *PAIR_KEY,
+            "n_actor_overlap",
+            *[F.size(v).cast("long").alias(f"s_{c}") for c, v in common.items()],
+            *[v.alias(u) for u, v in zip(UNION_COLUMNS, new.values())],
+        )
+
+    return measured(with_target, "hub_{}", None).unionByName(measured(others, "{}2", "hub_{}"))
+
+
+def _unions_over_partners(sides: DataFrame) -> DataFrame:
+    """Per repo: the sorted distinct values of each array column over its partners.
+
+    The arrays become tagged (column, value) rows that are made distinct before
+    they are collected, so a repo with many partners is combined map-side.
     """
     def tag(name: str):
         return lambda v: F.struct(F.lit(name).alias("k"), v.cast("string").alias("v"))
 
     tagged = F.array(*[F.transform(F.col(c), tag(c)) for c in UNION_COLUMNS])
-    rows = pairs.select(*RKEY, F.explode(F.flatten(tagged)).alias("e")).select(*RKEY, "e.k", "e.v").distinct()
+    rows = sides.select(*RKEY, F.explode(F.flatten(tagged)).alias("e")).select(*RKEY, "e.k", "e.v").distinct()
     g = rows.groupBy(*RKEY).agg(
         *[F.array_sort(F.collect_list(F.when(F.col("k") == c, F.col("v")))).alias(c) for c in UNION_COLUMNS]
     )
     return g.withColumn("dates_overlap", F.transform("dates_overlap", lambda v: v.cast("date")))
 
 
-def repo_overlap(pairs: DataFrame, activity: DataFrame, shared_actors: DataFrame) -> DataFrame:
-    """Per repo with a partner: mean overlaps over its partners and shared-value unions.
+OVERLAP_COLUMNS = [
+    "n_events_overlap",
+    "n_dates_overlap",
+    "n_actor_overlap",
+    "n_org_overlap",
+    "p_events_overlap",
+    "p_dates_overlap",
+    "p_actor_overlap",
+    "p_org_overlap",
+    "events_overlap",
+    "dates_overlap",
+    "org_overlap",
+]
+
+
+def repo_overlap(profiles: DataFrame, values: DataFrame) -> DataFrame:
+    """Per repo with a partner: its activity, mean overlaps and the values shared with any partner.
 
-    Each mean is a sum of integer intersection sizes divided once; each
-    ``x_overlap`` array is the sorted distinct union of the pair intersections.
+    ``values`` comes from :func:`partner_values`. Each mean is a sum of integer
+    intersection sizes divided once; each ``x_overlap`` array is the sorted distinct
+    union of the pair intersections.
     """
-    agg = pairs.groupBy(*RKEY).agg(
-        F.count(F.lit(1)).alias("partners"),
-        F.sum("n_events_overlap").alias("s_events"),
-        F.sum("n_dates_overlap").alias("s_dates"),
+    sides = values.withColumn("repo", F.explode(F.array("repo", "repo2"))).drop("repo2")
+    sums = sides.groupBy(*RKEY).agg(
+        F.count("*").alias("partners"),
         F.sum("n_actor_overlap").alias("s_actors"),
-        F.sum("n_org_overlap").alias("s_orgs"),
-    )
-    j = (
-        activity.join(agg, RKEY)
-        .join(_unions_over_partners(pairs), RKEY, "left")
-        .join(shared_actors, RKEY, "left")
-    )
-    p = F.col("partners")
-    return j.select(
-        *RKEY,
-        "n_actors",
-        "n",
-        "actions_per_actor",
-        (F.col("s_events") / p).cast("double").alias("n_events_overlap"),
-        (F.col("s_dates") / p).cast("double").alias("n_dates_overlap"),
-        (F.col("s_actors") / p).cast("double").alias("n_actor_overlap"),
-        (F.col("s_orgs") / p).cast("double").alias("n_org_overlap"),
-        (F.col("s_events") / (p * F.col("n_events"))).cast("double").alias("p_events_overlap"),
-        (F.col("s_dates") / (p * F.col("n_dates"))).cast("double").alias("p_dates_overlap"),
-        (F.col("s_actors") / (p * F.col("n_actors"))).cast("double").alias("p_actor_overlap"),
-        (F.col("s_orgs") / (p * F.col("n_orgs"))).cast("double").alias("p_org_overlap"),
-        F.coalesce("events_overlap", F.array().cast("array<string>")).alias("events_overlap"),
-        F.coalesce("dates_overlap", F.array().cast("array<date>")).alias("dates_overlap"),
-        F.coalesce("actor_overlap", F.array().cast("array<string>")).alias("actor_overlap"),
-        F.coalesce("org_overlap", F.array().cast("array<string>")).alias("org_overlap"),
+        *[F.sum(f"s_{c}").alias(f"s_{c}") for c in SETS],
     )
+    j = profiles.join(sums, RKEY).join(_unions_over_partners(sides), RKEY, "left")
+    stems = {"events": "events", "dates": "dates", "actors": "actor", "orgs": "org"}
+    mean = [(F.col(f"s_{d}") / F.col("partners")).cast("double").alias(f"n_{x}_overlap") for d, x in stems.items()]
+    share = [(F.col(f"s_{d}") / (F.col("partners") * F.col(f"n_{d}"))).cast("double").alias(f"p_{x}_overlap") for d, x in stems.items()]
+    unions = [F.coalesce(c, F.array().cast(f"array<{'date' if c == 'dates_overlap' else 'string'}>")).alias(c) for c in UNION_COLUMNS]
+    return j.select(*RKEY, *ACTIVITY_COLUMNS, *mean, *share, *unions)
+
+
+def with_actor_lists(overlap: DataFrame, shared_edges: DataFrame) -> DataFrame:
+    """``overlap`` with each repo's light ``actors`` and ``actor_overlap``, those shared with a partner.
+
+    All actors of a repo have touched the target, which is its partner. Of the
+    target's own actors, those count that touched another repo with a partner. The
+    target's lists hold its light cohort.
+    """
+    partnered = shared_edges.join(overlap.select(*RKEY), RKEY, "left_semi")
+    all_actors = partnered.groupBy(*RKEY).agg(sorted_set("actor").alias("actors"))
+    linked = partnered.where(F.col("repo") != F.col("target_repo")).groupBy("target_repo").agg(sorted_set("actor").alias("_linked"))
+    linked = linked.select("target_repo", F.col("target_repo").alias("repo"), "_linked")
+    lists = all_actors.join(linked, RKEY, "left").select(*RKEY, "actors", F.coalesce("_linked", "actors").alias("actor_overlap"))
+    return overlap.join(lists, RKEY)

@@ -126,7 +126,9 @@ class ArchiveDetector:
         return self._get("light_actions", lambda: R.light_actions(self.actions(), self.heavy_actors()))
 
     def light_repo_edges(self) -> DataFrame:
-        return self._get("light_edges", lambda: R.light_repo_edges(self.repo_edges(), self.heavy_actors()))
+        return self._get(
+            "light_edges", lambda: R.light_repo_edges(self.repo_edges(), self.heavy_actors()), reused=True
+        )
 
     def repo_actor_counts(self) -> DataFrame:
         return self._get("n_actors", lambda: R.repo_actor_counts(self.light_repo_edges()))
@@ -173,19 +175,29 @@ class ArchiveDetector:
             ),
         )
 
-    def repo_overlap(self) -> DataFrame:
+    def repo_profiles(self) -> DataFrame:
         return self._get(
-            "repo_overlap",
-            lambda: R.repo_overlap(
-                self.pair_measures(),
-                self.repo_activity(),
-                R.repo_shared_actors(self.shared_repo_edges(), self.pair_counts()),
-            ),
+            "repo_profiles", lambda: R.repo_profiles(self.light_actions(), self.repo_actor_counts(), self.rules), reused=True
         )
 
+    def repo_overlap(self) -> DataFrame:
+        """Every repo with a partner: activity, overlaps and shared values, without lists of actors."""
+
+        def build():
+            profiles = self.repo_profiles()
+            values = self._get("partner_values", lambda: R.partner_values(profiles, self.pair_counts()), reused=True)
+            return R.repo_overlap(profiles, values)
+
+        return self._get("repo_overlap", build, reused=True)
+
     def repo_summary(self) -> DataFrame:
+        """``repo_overlap`` with each repo's label."""
         return self._get("repo_summary", lambda: L.classify_repos(self.repo_overlap(), self.suspicious_repos()))
 
+    def with_actors(self, repos: DataFrame) -> DataFrame:
+        """``repo_overlap`` or ``repo_summary`` rows with their lists of actors."""
+        return R.with_actor_lists(repos, self.shared_repo_edges())
+
     # labels and score
     def actor_suspicious_overlap(self) -> DataFrame:
         return self._get(
@@ -274,13 +286,13 @@ def detect_from_archive(
     actions = write_table(detector.actions(), os.path.join(out_dir, "actions"))
     stored = ArchiveDetector(detector.archive, detector.targets, detector.rules, actions).checkpointed()
     actor_summary = write_table(stored.actor_summary(), os.path.join(out_dir, "actor_summary"))
-    repo_summary = write_table(stored.repo_summary(), os.path.join(out_dir, "repo_summary"))
+    repo_summary = write_table(stored.with_actors(stored.repo_summary()), os.path.join(out_dir, "repo_summary"))
     # The score counts the labels just stored, so no label is computed twice.
     stats = write_table(L.star_stats(actor_summary, stored.targets), os.path.join(out_dir, "star_stats"))
     views = register_views(
         {
             "actor_overlap": stored.actor_overlap(),
-            "repo_overlap": stored.repo_overlap(),
+            "repo_overlap": stored.with_actors(stored.repo_overlap()),
             "suspicious_repos": stored.suspicious_repos(),
         },
         view_prefix,

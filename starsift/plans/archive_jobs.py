@@ -25,6 +25,8 @@ from starsift.functions.columns import event_label, is_human_login, utc_date
 from starsift.operators import labels as L
 from starsift.operators.actors import OVERLAP_COLUMNS
 from starsift.operators.cohort import ACTION_COLUMNS, exclude_bots
+from starsift.operators.repos import ACTIVITY_COLUMNS
+from starsift.operators.repos import OVERLAP_COLUMNS as OVERLAP_COLUMNS_OF_REPOS
 from starsift.plans.archive_detector import ArchiveDetector, detect_from_archive
 from starsift.schemas import ARCHIVE_COLUMNS
 from starsift.session import job_dir
@@ -202,29 +204,28 @@ def repo_pairs(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_
     )
 
 
-REPO_OVERLAP_COLUMNS = [
-    "repo",
-    "n_actors",
-    "n",
-    "actions_per_actor",
-    "n_events_overlap",
-    "n_dates_overlap",
-    "n_actor_overlap",
-    "n_org_overlap",
-    "p_events_overlap",
-    "p_dates_overlap",
-    "p_actor_overlap",
-    "p_org_overlap",
-    "events_overlap",
-    "dates_overlap",
-    "actor_overlap",
-    "org_overlap",
-]
-
-
 def repo_overlap(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
-    """Per repo with a partner: mean overlaps over its partners and the shared-value unions."""
-    return detector(spark, data_dir, target).repo_overlap().select(*REPO_OVERLAP_COLUMNS)
+    """Per repo with a partner: its activity, mean overlaps and the values shared with any partner."""
+    d = detector(spark, data_dir, target)
+    return d.with_actors(d.repo_overlap()).select(
+        "repo",
+        "events",
+        "min_activity",
+        "max_activity",
+        "star_time",
+        "dates",
+        "n",
+        "actors",
+        "orgs",
+        "n_events",
+        "n_dates",
+        "n_actors",
+        "n_orgs",
+        *OVERLAP_COLUMNS_OF_REPOS[:-1],
+        "actor_overlap",
+        "org_overlap",
+        "actions_per_actor",
+    )
 
 
 def suspicious_repos(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
@@ -234,7 +235,9 @@ def suspicious_repos(spark: SparkSession, data_dir: str, target: ScanTarget = DE
 
 def repo_labels(spark: SparkSession, data_dir: str, target: ScanTarget = DEFAULT_TARGET) -> DataFrame:
     """Every repo with a partner, marked activity cluster or unknown."""
-    return detector(spark, data_dir, target).repo_summary().select(*REPO_OVERLAP_COLUMNS, "fake_acct")
+    d = detector(spark, data_dir, target)
+    overlaps = [*OVERLAP_COLUMNS_OF_REPOS[:-1], "actor_overlap", "org_overlap"]
+    return d.with_actors(d.repo_summary()).select("repo", "n_actors", "n", "actions_per_actor", *overlaps, "fake_acct")
 
 
 # labels and score
@@ -462,6 +465,13 @@ def multi_target_suspicious_repos(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def multi_target_repo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repo summary of every listed target in one table, which replaces the last one."""
+    summary = all_targets_detector(spark, data_dir).repo_summary()
+    stored = replace_table(summary, job_dir(spark, "multi_target_repo_summary", data_dir) + "/repo_summary")
+    return stored.select("target_repo", "repo", *ACTIVITY_COLUMNS, *OVERLAP_COLUMNS_OF_REPOS, "fake_acct")
+
+
 def cross_target_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts judged inauthentic for two or more listed targets."""
     lab = all_targets_detector(spark, data_dir).actor_labels()

@@ -28,7 +28,7 @@ from starsift.config import DEFAULT_ARCHIVE_RULES, ArchiveRules
 from starsift.functions.columns import utc_date
 from starsift.operators.cohort import exclude_bots
 from starsift.operators.labels import classify_actors, star_stats
-from starsift.operators.repos import suspicious_rule
+from starsift.operators.repos import co_touched, suspicious_rule
 from starsift.operators.skew import split_hot_join
 from starsift.session import discard, materialize
 
@@ -81,12 +81,8 @@ def _partner_stats(light: DataFrame, cohorts: DataFrame, rules: ArchiveRules) ->
     touched = cohorts.join(light, "a").where("r != t")
     n_actors = materialize(touched.groupBy("t", "r").agg(F.count("*").alias("n_actors")).where(F.col("n_actors") >= least))
     shared = split_hot_join(touched, n_actors, ["t", "r"], "n_actors", "left_semi")
-    sets = shared.groupBy("t", "a").agg(F.array_sort(F.collect_list("r")).alias("rs")).where(F.size("rs") > 1)
-    weighted = sets.groupBy("t", "rs").agg(F.count("*").alias("w"))
-    first = weighted.select("t", "w", "rs", F.posexplode("rs").alias("at", "r"))
-    both = first.select("t", "r", F.explode(F.slice("rs", F.col("at") + 2, F.size("rs"))).alias("r2"), "w")
-    pairs = both.groupBy("t", "r", "r2").agg(F.sum("w").alias("c")).where(F.col("c") >= rules.min_pair_actors)
-    sides = pairs.select("t", F.explode(F.array("r", "r2")).alias("r"), "c")
+    pairs = co_touched(shared, "t", "a", "r").where(F.col("n") >= rules.min_pair_actors)
+    sides = pairs.select("t", F.explode(F.array("r", "r2")).alias("r"), F.col("n").alias("c"))
     hub = n_actors.select("t", F.explode(F.array("t", "r")).alias("r"), F.col("n_actors").alias("c"))
     sums = sides.unionByName(hub).groupBy("t", "r").agg(F.count("*").alias("partners"), F.sum("c").alias("total"))
     sizes = n_actors.unionByName(cohorts.groupBy("t").agg(F.count("*").alias("n_actors")).select("t", F.col("t").alias("r"), "n_actors"))

@@ -143,7 +143,7 @@ repo_means AS (
   FROM repo_pairs GROUP BY target_repo, repo
 ),
 repo_overlap AS (
-  SELECT a.target_repo, a.repo, a.n_actors, a.n, a.actions_per_actor,
+  SELECT a.*,
     m.s_events / m.partners AS n_events_overlap,
     m.s_dates / m.partners AS n_dates_overlap,
     m.s_actors / m.partners AS n_actor_overlap,

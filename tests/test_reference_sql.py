@@ -37,6 +37,7 @@ ODD_TABLES = [
     "actor_labels",
     "archive_star_stats",
     "repo_overlap",
+    "multi_target_repo_summary",
     "multi_target_scoring",
     "profile_records",
     "classified_stargazers",
