@@ -38,13 +38,17 @@ def json_value(text: str | Column) -> Column:
 def json_action(payload: str | Column) -> Column:
     """The payload's top-level ``action`` value in compact JSON text.
 
-    A string keeps its double quotes (``"started"``). The
-    result is NULL when the payload is NULL, not valid JSON, not an object,
-    lacks a top-level action or holds a JSON null there.
+    A string keeps its double quotes (``"started"``) and a number its digits as
+    written (``1.50``). The result is NULL when the payload is NULL, not valid
+    JSON, not an object, lacks a top-level action or holds a JSON null there.
     """
     parsed = json_value(payload)
-    action = F.try_variant_get(parsed, "$.action", "variant")
-    return F.nullif(F.to_json(action), F.lit("null"))
+    action = F.nullif(F.to_json(F.try_variant_get(parsed, "$.action", "variant")), F.lit("null"))
+    # parsed numbers lose zeros and exponents, so the digits come from the text;
+    # of several actions in it, the one with the top-level value counts
+    written = F.regexp_extract_all(_col(payload), F.lit(r'"action"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda n: n.try_cast("double") == action.try_cast("double"))
+    return F.when(action.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(1)), action)).otherwise(action)
 
 
 def event_label(event_type: str | Column, payload: str | Column) -> Column:

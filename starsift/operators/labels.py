@@ -16,16 +16,22 @@ def actor_suspicious_overlap(
     """Per compared actor: its suspicious repos (sorted), their number and share of its repos.
 
     An equi join of the actor's repo edges with the suspicious repos, then a
-    per-actor collect bounded by the actor's own repos. Actors with none get
-    ``[]``, 0 and 0.0. Heavy actors get values too.
+    per-actor collect bounded by the actor's own repos. The target is in every
+    actor's edges, so it stays out of the join and is added where it is
+    suspicious. Actors with none get ``[]``, 0 and 0.0. Heavy actors get values too.
     """
+    is_target = F.col("repo") == F.col("target_repo")
     hits = (
-        repo_edges.join(suspicious.select(*RKEY), RKEY, "left_semi")
+        repo_edges.where(~is_target)
+        .join(suspicious.where(~is_target).select(*RKEY), RKEY, "left_semi")
         .groupBy(*KEY)
-        .agg(F.array_sort(F.collect_list("repo")).alias("spammy_repo_overlap"))
+        .agg(F.collect_list("repo").alias("_others"))
     )
-    j = compared.join(hits, KEY, "left")
-    spammy = F.coalesce(F.col("spammy_repo_overlap"), F.array().cast("array<string>"))
+    own = suspicious.where(is_target).select("target_repo", F.array("repo").alias("_own"))
+    # at most one row for each target
+    j = compared.join(hits, KEY, "left").join(F.broadcast(own), "target_repo", "left")
+    none = F.array().cast("array<string>")
+    spammy = F.array_sort(F.concat(F.coalesce("_others", none), F.coalesce("_own", none)))
     n_spammy = F.size(spammy).cast("long")
     return j.select(
         *[c for c in compared.columns],

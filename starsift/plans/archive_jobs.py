@@ -682,3 +682,22 @@ def star_burst_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     from starsift.operators.campaigns import burst_campaigns
 
     return burst_campaigns(read_table(spark, data_dir, "archive_events"))
+
+
+def archive_rule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the detector agrees with review verdicts under 81 combinations of its thresholds."""
+    from starsift.operators.learn import latest_labels
+    from starsift.operators.rule_fit import RuleGrid, fit_rules, suspicious_hits
+
+    d, grid = all_targets_detector(spark, data_dir), RuleGrid()
+    hits = suspicious_hits(d.repo_edges(), d.partner_stats(), grid.min_shared, d.rules)
+    verdicts = latest_labels(read_table(spark, data_dir, "reviewed_accounts"))
+    return fit_rules(d.compared_actors(), hits, verdicts.select("login", (F.col("label") == 1).alias("fake")), grid)
+
+
+def archive_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with each event once, in the shard of its own day; the old archive stays as it is."""
+    from starsift.operators.repair import repair_archive
+
+    repaired = repair_archive(read_table(spark, data_dir, "archive_events"))
+    return replace_table(repaired, job_dir(spark, "archive_repair_run", data_dir) + "/archive", ["day"]).select(*ARCHIVE_COLUMNS)

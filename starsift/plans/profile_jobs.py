@@ -278,3 +278,34 @@ def detector_review_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
     )
+
+
+def target_trust_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed target: known stargazers, those that each detector suspects, and how many of these are gone.
+
+    Writes the report and the list of suspected accounts with the detectors that
+    suspect them. An account that one detector doesn't know has the other's verdict.
+    """
+    from starsift.sources.sinks import replace_table
+
+    by_archive = all_targets_detector(spark, data_dir).actor_labels().select(
+        "target_repo", F.col("actor").alias("login"), F.col("fake_acct").contains("suspected").alias("by_archive")
+    )
+    by_profile = profile_detector(spark, data_dir, "scan_targets").classified().select(
+        F.col("repo").alias("target_repo"), F.col("username").alias("login"), (F.col("matches_fake_heuristic") == 1).alias("by_profile")
+    )
+    key = ["target_repo", "login"]
+    listed = P.star_table(read_table(spark, data_dir, "repo_stars")).select(F.col("repo").alias("target_repo"), "login", F.lit(True).alias("listed"))
+    known = by_archive.join(by_profile, key, "full_outer").join(listed, key, "left")
+    flags = {c: F.coalesce(c, F.lit(False)) for c in ("by_archive", "by_profile", "listed")}
+    out = job_dir(spark, "target_trust_report", data_dir)
+    accounts = replace_table(known.select(*key, *[v.alias(c) for c, v in flags.items()]), os.path.join(out, "accounts"))
+    a, p = F.col("by_archive"), F.col("by_profile")
+    replace_table(accounts.where(a | p), os.path.join(out, "suspected_accounts"))
+    counts = {"accounts": F.lit(True), "by_archive": a, "by_profile": p, "by_both": a & p, "by_either": a | p, "gone": (a | p) & ~F.col("listed")}
+    counted = accounts.groupBy("target_repo").agg(*[F.count_if(c).alias(f"n_{name}") for name, c in counts.items()])
+    targets = read_table(spark, data_dir, "scan_targets").select("target_repo").join(counted, "target_repo", "left")
+    n = {name: F.coalesce(f"n_{name}", F.lit(0)).cast("long") for name in counts}
+    share = (F.try_divide(n["by_either"], n["accounts"]) * 100.0).cast("double").alias("p_suspected")
+    columns = [n[name].alias(name) for name in ("accounts", "by_archive", "by_profile", "by_both", "by_either")]
+    return replace_table(targets.select("target_repo", *columns, share, n["gone"].alias("gone")), os.path.join(out, "report"))

@@ -44,7 +44,7 @@ def current_table(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(done[-1])
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the next version of the table at ``path`` and read it back.
 
     ``df`` may read the current version. Each version has a folder of its own and
@@ -55,7 +55,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     version = os.path.join(path, f"version-{_versions(spark, path)[1]:09d}")
-    df.write.parquet(version)
+    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(version)
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = new_path(version).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(new_path(os.path.join(version, _COMPLETE))).close()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import event_label
+from starsift.functions.columns import event_label, json_action
 from starsift.operators.quality import is_json_object
 from starsift.streaming.ingest import parse_lines
 
@@ -27,3 +27,18 @@ def test_broken_lines_and_ids_are_quarantined(spark):
     ]
     df = spark.createDataFrame([("2025-12-25-0.json.gz", i, t) for i, (t, _) in enumerate(rows)], "source_file string, line_no long, line string")
     assert {r.line_no: r.reason for r in parse_lines(df).collect()} == {i: reason for i, (_, reason) in enumerate(rows)}
+
+
+def test_numbers_keep_their_digits(spark):
+    cases = {
+        '{"action":1.50}': "1.50",
+        '{"action" : 1e3 , "x": 1}': "1e3",
+        '{"action":-0.0}': "-0.0",
+        '{"action":7}': "7",
+        '{"pull":{"action":2.50},"action":12345678901234567890123}': "12345678901234567890123",
+        '{"pull":{"action":9},"action":2.50}': "2.50",
+        '{"pull":{"action":9}}': None,
+        '{"action":"1.50"}': '"1.50"',
+    }
+    rows = spark.createDataFrame([(p,) for p in cases], "payload string")
+    assert {r.payload: r.a for r in rows.select("payload", json_action("payload").alias("a")).collect()} == cases
