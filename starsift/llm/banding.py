@@ -29,6 +29,8 @@ PIVOTS = 8
 PROGRESS = 0.9
 #: Counters that elements are dealt over to tell rare ones from frequent ones.
 COUNTERS = 1 << 20
+#: Sets whose sizes differ by less than this factor are in one size class.
+SIZE_STEP = 1.04
 
 
 def shared_bands(banded: DataFrame) -> DataFrame:
@@ -60,26 +62,38 @@ def pairs_by_rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
 
     ``sets`` has the columns id, label and ``elements``, an array of distinct
     hashes. With elements ordered from rare to frequent, the first one that such
-    a pair shares is near the start of both sets, or too few would be left to share.
+    a pair shares is near the start of both sets, or too few would be left to
+    share. How near depends on both sizes, so sets meet by element and by the size
+    classes that its place leaves open: most sets that merely have a frequent
+    element in common never meet.
     """
     frequency = _frequency(sets)
     ordered = F.array_sort(F.transform("elements", lambda e: F.struct(frequency(e).alias("often"), e.alias("e"))))
     size, slack = F.col("size"), 1e-9
-    start = lambda share: (size - F.ceil(share * size - slack) + 1).cast("int")
+    first = (size - F.ceil(similarity * size - slack) + 1).cast("int")
     rare = sets.where(F.size("elements") > 0).select("id", "label", F.size("elements").alias("size"), ordered.alias("ordered"))
-    rare = rare.select("id", "label", "size", F.posexplode(F.slice("ordered", F.lit(1), start(similarity))).alias("at", "x"))
-    rare = materialize(rare.select("id", "label", "size", "at", F.col("x.e").alias("e")))
-    # the smaller set of a pair shares an element even earlier
-    share = 2 * similarity / (1 + similarity)
-    small = rare.where(F.col("at") < start(share))
+    rare = rare.select("id", "label", "size", F.posexplode(F.slice("ordered", F.lit(1), first)).alias("at", "x"))
+    rare = materialize(rare.select("id", "label", "size", (size - F.col("at")).alias("left"), F.col("x.e").alias("e")))
+    # sets of n <= m elements must share at least this part of n + m
+    part = similarity / (1 + similarity)
+    reach = F.col("left") / part - size + slack  # the largest other set that enough elements are left for
+    group = lambda n: F.floor(F.log(n) / np.log(SIZE_STEP)).cast("int")
+    spans = {"small": (size, F.least(size / similarity, reach)), "large": (similarity * size, F.least(size, reach))}
+    sides = {}
+    for side, (low, high) in spans.items():
+        other = F.explode(F.sequence(group(low - slack), group(high + slack)))
+        own, met = ("n", "m") if side == "small" else ("m", "n")
+        sides[side] = rare.where(high >= low - slack).select("id", "label", "size", "left", "e", group(size).alias(own), other.alias(met))
+    place = ["e", "n", "m"]
     # components meet before their members do, so those of a large one are not paired with each other
-    met = small.select("e", "label").distinct().join(rare.select("e", F.col("label").alias("other")).distinct(), "e").where("label != other")
-    met = materialize(met)
-    a = salted_join(small, met, ["e", "label"], "id").select("e", "other", F.col("id").alias("a"), F.col("size").alias("n"), (size - F.col("at")).alias("left"))
-    b = rare.select("e", F.col("label").alias("other"), F.col("id").alias("b"), F.col("size").alias("m"), (size - F.col("at")).alias("rest"))
-    fits = (F.col("n") <= F.col("m")) & (F.col("n") >= similarity * F.col("m") - slack)
-    enough = F.least("left", "rest") >= share / 2 * (F.col("n") + F.col("m")) - slack
-    pairs = a.join(b, ["e", "other"]).where(fits & enough)
+    labels = sides["large"].select(*place, F.col("label").alias("other")).distinct()
+    met = materialize(sides["small"].select(*place, "label").distinct().join(labels, place).where("label != other"))
+    a = salted_join(sides["small"], met, [*place, "label"], "id")
+    a = a.select(*place, "other", F.col("id").alias("a"), F.col("size").alias("small"), F.col("left").alias("rest"))
+    b = sides["large"].withColumnsRenamed({"label": "other", "id": "b"})
+    fits = (F.col("small") <= size) & (F.col("small") >= similarity * size - slack)
+    enough = F.least("left", "rest") >= part * (F.col("small") + size) - slack
+    pairs = a.join(b, [*place, "other"]).where(fits & enough)
     pairs = materialize(pairs.select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct())
     discard(rare, met)
     return pairs
