@@ -6,7 +6,8 @@ components are compared through pivots drawn anew in each round, as long as
 rounds join many of the band's components. This joins large groups of similar items
 with work that grows with their size, not with its square.
 
-What is still divided then goes through an exact join: two sets that reach the
+In a divided band of few members, all from different components are compared at
+once. What is still divided of the others goes through an exact join: two sets that reach the
 similarity share one of their rarest elements, so members of different
 components are compared if they do. No similar pair of a band is left out.
 """
@@ -23,6 +24,8 @@ from starsift.operators.graph import component_stars
 from starsift.operators.skew import salted_join
 from starsift.session import discard, materialize
 
+#: Members up to which a divided band is compared in full.
+FEW = 12
 #: Members of a divided band that all others in it are compared with in one round.
 PIVOTS = 8
 #: Share of a band's components that may be left after a round for the next one to be worth its work.
@@ -113,8 +116,17 @@ def links_within_bands(
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     pivots = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("dst"))
     pairs = salted_join(members, pivots, ["band"], "id").where("id != dst").select(F.col("id").alias("src"), "dst")
-    found, seed, going = materialize(similar(pairs.distinct())), 0, members.select("band", "id", F.col("n").alias("k"))
-    links, spent = found, [found]
+    first = materialize(similar(pairs.distinct()))
+    stars = materialize(component_stars(first))
+    ends = _divided(members.where(F.col("n") <= FEW).withColumn("k", F.col("n")), stars).select("band", "id", "label")
+    others = ends.select("band", F.col("id").alias("dst"), F.col("label").alias("other"))
+    pairs = ends.join(others, "band").where("id > dst and label != other").select(F.col("id").alias("src"), "dst")
+    found = materialize(similar(pairs.distinct()))
+    discard(first)
+    large = members.where(F.col("n") > FEW)
+    seed, going = 0, large.select("band", "id", F.col("n").alias("k"))
+    links = stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found)
+    spent = [stars, found]
     while True:
         stars, seed = materialize(component_stars(links)), seed + 1
         left = materialize(_divided(going, stars).where(F.col("k") <= PROGRESS * F.col("before")).drop("before"))
@@ -130,7 +142,7 @@ def links_within_bands(
         found = materialize(similar(pairs.distinct()))
         links = stars.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found)
         spent = [stars, found]
-    open_ids = materialize(_divided(members.withColumn("k", F.col("n")), stars).select("id", "label").distinct())
+    open_ids = materialize(_divided(large.withColumn("k", F.col("n")), stars).select("id", "label").distinct())
     discard(members, going)
     sets = materialize(elements(open_ids.select("id")).join(open_ids, "id"))
     pairs = pairs_by_rare_elements(sets, similarity)

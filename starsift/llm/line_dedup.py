@@ -1,43 +1,53 @@
-"""Fuzzy line deduplication with DataFrame functions alone.
+"""Fuzzy line deduplication.
 
 Lines that are equal, or whose sets of five-character shingles have a Jaccard
 similarity of at least 0.8, form a component, and of each component the line
 that comes first (by document id, then position) stays.
 
 1. Equal lines are one from the start.
-2. A line's signature is the MinHash of character shingles. Lines of many words
-   take those that start at a word and reach over three: at 0.8 a pair keeps
-   almost half of them, so eight bands of one coordinate find it with 99 %
-   probability. Lines of few words take those of five characters at every
-   position, in eight bands of two neighbouring coordinates each, for 99.5 %.
-   Lines in between have both signatures, so a word more or less parts no pair.
+2. A line's signature is the MinHash of its character shingles, whatever its
+   length. Each of ``PASSES`` hashes deals the shingles over ``SLOTS`` slots and
+   keeps the lowest of each; an empty slot takes the value of another one.
+   ``BANDS`` bands of ``ROWS`` slots find a pair at 0.8 with 99 % probability.
 3. Lines that share a band are compared exactly (see ``banding``).
 4. A distributed union-find joins the links to components.
 
-Lines of fewer than ``MIN_CHARS`` characters (blank lines, brackets, short
-headings) are never removed. Null texts have no lines and stay null. Rows with
-a null id take no part and stay as they are.
+Lines without a letter, a digit or a character beyond ASCII (blank lines, brackets,
+rules) are never removed. Lines of fewer than five characters match only equal
+ones. Null texts have no lines and stay null. Rows with a null id take no part and
+stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starsift.llm.banding import links_within_bands, shared_bands
+from starsift.llm.hashing import mix
 from starsift.operators.graph import component_stars
 from starsift.operators.skew import salted_join
 from starsift.session import discard, materialize
 
-MIN_CHARS = 20
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-BANDS = 8
-#: Lines with at least the first number of word runs are signed by them, lines with fewer than the second by characters.
-MANY_WORDS, FEW_WORDS = 10, 14
+BANDS, ROWS = 16, 6
+PASSES, SLOTS = 6, 16
+#: Characters signed at once; a longer text is signed on its own.
+BLOCK_CHARS = 1 << 20
 
 _CHARACTER_RUNS = f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
-_WORD_RUNS = "(?<![^ ])(?=([^ ]++ ++[^ ]++ ++[^ ]++))"
+_CONTENT = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+_SEEDS = mix(np.arange(1, PASSES + 1, dtype=np.uint64)) | np.uint64(1)
+#: The order in which each slot asks the others of its pass for a value, the same for every line.
+_DONORS = np.argsort(mix(np.arange(PASSES * SLOTS * SLOTS, dtype=np.uint64)).reshape(PASSES, SLOTS, SLOTS), axis=2)
+_EMPTY = np.uint64(2**64 - 1)
 
 
 def _runs(line: str, pattern: str) -> Column:
@@ -48,24 +58,65 @@ def _runs(line: str, pattern: str) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, key) of each line that takes part; equal keys mean equal lines."""
     each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return each.where(F.length("line") >= MIN_CHARS).withColumn("key", F.xxhash64("line"))
+    return each.where(F.col("line").rlike(_CONTENT)).withColumn("key", F.xxhash64("line"))
+
+
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of five characters, and the number of its line."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    runs = np.zeros(max(len(chars) - SHINGLE_CHARS + 1, 0), np.uint64)
+    for i in range(SHINGLE_CHARS):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + chars[i : i + len(runs)]
+    of = np.repeat(np.arange(len(lines)), sizes)
+    whole = of[: len(runs)] == of[SHINGLE_CHARS - 1 :]  # begins and ends in one line
+    return mix(runs[whole]), of[: len(runs)][whole]
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row of ``BANDS`` hashes for each line; lines of at least five characters that are similar share one."""
+    hashes, of = _shingle_hashes(lines)
+    signature = np.full((len(lines), PASSES, SLOTS), _EMPTY)
+    for i, seed in enumerate(_SEEDS):
+        drawn = hashes * seed
+        slot = ((drawn >> np.uint64(32)) * np.uint64(SLOTS) >> np.uint64(32)).astype(np.int64)
+        lowest = np.full(len(lines) * SLOTS, _EMPTY)
+        np.minimum.at(lowest, of * SLOTS + slot, drawn)
+        signature[:, i] = lowest.reshape(-1, SLOTS)
+    filled = signature != _EMPTY
+    donors, row = signature.copy(), np.arange(len(lines))
+    for i in range(PASSES):
+        for j in range(SLOTS):
+            empty = row[~filled[:, i, j] & filled[:, i].any(axis=1)]
+            for attempt, donor in enumerate(_DONORS[i, j]):
+                if not len(empty):
+                    break
+                has = filled[empty, i, donor]
+                signature[empty[has], i, j] = donors[empty[has], i, donor] + np.uint64(attempt + 1)
+                empty = empty[~has]
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(32), (len(lines), 1))
+    for i in range(ROWS):  # a band takes one slot of each pass
+        keys = mix(keys + np.roll(signature[:, i], i * 5, axis=1)[:, :BANDS])
+    return keys.view(np.int64)
 
 
 def _bands(lines: DataFrame) -> DataFrame:
-    """(id, band) for every distinct line."""
-    words = lines.select("key", "line", _runs("line", _WORD_RUNS).alias("words"))
-    none = F.array().cast("array<string>")
-    # runs over few, very long words would not outlast an edit
-    many = (F.size("words") >= MANY_WORDS) & (F.length("line") <= 20 * F.size("words"))
-    few = (F.size("words") < FEW_WORDS) | (F.length("line") > 16 * F.size("words"))
-    runs = F.concat(F.when(many, F.col("words")).otherwise(none), F.when(few, _runs("line", _CHARACTER_RUNS)).otherwise(none))
-    each = words.select("key", F.explode(runs).alias("run"))
-    each = each.select("key", (F.length("run") > SHINGLE_CHARS).alias("wide"), F.xxhash64("run").alias("run"))
-    # all runs of a line are in one task, so what is shuffled is one row for each line
-    lowest = [F.min(F.xxhash64("run", F.lit(i))).alias(f"m{i}") for i in range(BANDS)]
-    signed = each.groupBy("key", "wide").agg(*lowest)
-    bands = [F.xxhash64(F.lit(i), f"m{i}", F.when(~F.col("wide"), F.col(f"m{(i + 1) % BANDS}"))) for i in range(BANDS)]
-    return signed.select(F.col("key").alias("id"), F.explode(F.array(*bands)).alias("band"))
+    """(id, bands) for every distinct line of at least five characters."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.cumsum(batch.column(2).to_numpy())
+            start = 0
+            while start < batch.num_rows:
+                before = sizes[start - 1] if start else 0
+                end = max(int(np.searchsorted(sizes, before + BLOCK_CHARS, "right")), start + 1)
+                keys = band_keys(batch.column(1).slice(start, end - start).to_pylist())
+                yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(list(keys), pa.list_(pa.int64()))], ["id", "bands"])
+                start = end
+
+    long = lines.select("key", "line", F.length("line").alias("size")).where(F.col("size") >= SHINGLE_CHARS)
+    signed = long.mapInArrow(sign, "id long, bands array<long>")
+    return signed.groupBy("id").agg(F.first("bands").alias("bands"))
 
 
 def _shingles(line: str) -> Column:
@@ -73,30 +124,37 @@ def _shingles(line: str) -> Column:
     return F.array_distinct(_runs(line, _CHARACTER_RUNS))
 
 
+@F.pandas_udf(BooleanType())
+def _alike(a, b):
+    """Whether the shingle sets of two lines reach the similarity."""
+    found = np.zeros(len(a), bool)
+    for i, pair in enumerate(zip(a, b)):
+        x, y = (np.unique(_shingle_hashes([line])[0]) for line in pair)
+        if min(len(x), len(y)) >= SIMILARITY * max(len(x), len(y)):  # others need no comparison
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found[i] = (1 + SIMILARITY) * shared >= SIMILARITY * (len(x) + len(y)) - 1e-9
+    return pd.Series(found)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the (src, dst) pairs of lines whose shingle sets reach the similarity."""
-    for end in ("src", "dst"):
-        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("size").alias(end + "_size")), end)
-    # sets of too different sizes need no comparison
-    least, most, joint = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size"), F.col("src_size") + F.col("dst_size")
-    pairs = pairs.where(least >= SIMILARITY * most).select("src", "dst", joint.alias("joint"))
+    """Those of the (src, dst) pairs of lines that are similar."""
     for end in ("src", "dst"):
         pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("line").alias(end + "_line")), end)
-    shared = F.size(F.array_intersect(_runs("src_line", _CHARACTER_RUNS), _runs("dst_line", _CHARACTER_RUNS)))
-    return pairs.where((1 + SIMILARITY) * shared >= SIMILARITY * F.col("joint")).select("src", "dst")
+    return pairs.where(_alike("src_line", "dst_line")).select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line that an earlier one of its component makes redundant."""
     lines = _lines(docs)
-    members = shared_bands(_bands(lines))
+    signed = materialize(_bands(lines))
+    members = shared_bands(signed.select("id", F.explode("bands").alias("band")))
     wanted = materialize(members.select(F.col("id").alias("key")).distinct())
     texts = salted_join(lines.select("doc_id", "key", "line"), wanted, ["key"], "doc_id")
-    texts = materialize(texts.groupBy("key").agg(F.min("line").alias("line")).withColumn("size", F.size(_shingles("line"))))
+    texts = materialize(texts.groupBy("key").agg(F.min("line").alias("line")))
     hashes = F.transform(_shingles("line"), lambda run: F.xxhash64(run)).alias("elements")
     elements = lambda ids: texts.join(ids.withColumnRenamed("id", "key"), "key", "left_semi").select(F.col("key").alias("id"), hashes)
     stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, texts), elements, SIMILARITY))
-    discard(wanted, texts)
+    discard(signed, wanted, texts)
     placed = salted_join(lines.select("doc_id", "line_no", "key"), stars.withColumnRenamed("node", "key"), ["key"], "doc_id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))
     place = F.struct("doc_id", "line_no")

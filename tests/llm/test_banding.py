@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starsift.llm.banding import links_within_bands, shared_bands
+from starsift.llm.banding import links_within_bands, pairs_by_rare_elements, shared_bands
 from starsift.operators.graph import component_stars
 
 
@@ -29,3 +29,19 @@ def test_every_similar_pair_of_a_large_band_is_found(spark):
     members = shared_bands(stored.select("id", F.lit(1).cast("long").alias("band")))
     links = links_within_bands(members, similar, lambda ids: stored.join(ids, "id", "left_semi"), 0.8)
     assert {(r.node, r.component) for r in component_stars(links).collect()} == {(i + 1, i) for i in range(0, 1200, 2)}
+
+
+def test_exact_join_finds_every_pair_at_the_limit(spark):
+    rng = random.Random(4)
+    common, sets = list(range(1000, 1100)), {}
+    for i in range(150):
+        base = rng.sample(common, rng.choice([20, 80, 100])) + [rng.getrandbits(40) for _ in range(rng.choice([1, 5, 20, 30]))]
+        sets[3 * i] = base
+        sets[3 * i + 1] = base[: -(-4 * len(base) // 5)]  # a part of 0.8 or just over
+        sets[3 * i + 2] = base + [rng.getrandbits(40) for _ in range(len(base) // 4)]
+    rows = [(i, i % 7, s) for i, s in sets.items()]
+    found = pairs_by_rare_elements(spark.createDataFrame(rows, "id long, label long, elements array<long>"), 0.8).collect()
+    found = {(r.src, r.dst) for r in found}
+    plain = {i: set(s) for i, s in sets.items()}
+    want = {(a, b) for a in plain for b in plain if b < a and a % 7 != b % 7 and 5 * len(plain[a] & plain[b]) >= 4 * len(plain[a] | plain[b])}
+    assert len(want) > 200 and want <= found
