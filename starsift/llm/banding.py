@@ -37,12 +37,15 @@ SIZE_STEP = 1.04
 
 
 def shared_bands(banded: DataFrame) -> DataFrame:
-    """The rows (band, id) of ``banded`` whose band holds several ids, with their number ``n``."""
-    banded = materialize(banded)
+    """The distinct rows (band, id) of ``banded`` whose band holds several ids, with the band's number of rows ``n``.
+
+    ``banded`` is read twice, so it should come from stored rows; it may repeat rows.
+    """
+    counted = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
     # stored first, so that its size is known when the join is planned
-    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    members = materialize(salted_join(banded, shared, ["band"], "id"))
-    discard(banded, shared)
+    shared = materialize(counted.where("a != b").select("band", "n"))
+    members = materialize(salted_join(banded, shared, ["band"], "id").distinct())
+    discard(shared)
     return members
 
 

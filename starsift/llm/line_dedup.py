@@ -101,7 +101,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _bands(lines: DataFrame) -> DataFrame:
-    """(id, bands) for every distinct line of at least five characters."""
+    """(id, bands) for every line of at least five characters; equal lines have equal rows."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,8 +115,7 @@ def _bands(lines: DataFrame) -> DataFrame:
                 start = end
 
     long = lines.select("key", "line", F.length("line").alias("size")).where(F.col("size") >= SHINGLE_CHARS)
-    signed = long.mapInArrow(sign, "id long, bands array<long>")
-    return signed.groupBy("id").agg(F.first("bands").alias("bands"))
+    return long.mapInArrow(sign, "id long, bands array<long>")
 
 
 def _shingles(line: str) -> Column:
@@ -148,13 +147,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     signed = materialize(_bands(lines))
     members = shared_bands(signed.select("id", F.explode("bands").alias("band")))
+    discard(signed)
     wanted = materialize(members.select(F.col("id").alias("key")).distinct())
     texts = salted_join(lines.select("doc_id", "key", "line"), wanted, ["key"], "doc_id")
     texts = materialize(texts.groupBy("key").agg(F.min("line").alias("line")))
     hashes = F.transform(_shingles("line"), lambda run: F.xxhash64(run)).alias("elements")
     elements = lambda ids: texts.join(ids.withColumnRenamed("id", "key"), "key", "left_semi").select(F.col("key").alias("id"), hashes)
     stars = component_stars(links_within_bands(members, lambda pairs: _similar(pairs, texts), elements, SIMILARITY))
-    discard(signed, wanted, texts)
+    discard(wanted, texts)
     placed = salted_join(lines.select("doc_id", "line_no", "key"), stars.withColumnRenamed("node", "key"), ["key"], "doc_id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))
     place = F.struct("doc_id", "line_no")
