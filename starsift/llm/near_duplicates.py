@@ -33,7 +33,7 @@ from starsift.llm.banding import links_within_bands, shared_bands
 from starsift.llm.hashing import mix, ngram_hashes, word_hashes
 from starsift.operators.graph import component_stars
 from starsift.operators.skew import salted_join
-from starsift.session import materialize
+from starsift.session import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -189,7 +189,10 @@ def _links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     ``sketches`` has one row (id, bands) for each distinct text of ``docs``.
     """
     members = shared_bands(sketches.select("id", F.explode("bands").alias("band")))
-    packed = materialize(_packed_shingles(docs.join(members.select("id").distinct(), "id", "left_semi")))
+    # stored first: where these ids are few, no text has to be shuffled to find theirs
+    banded = materialize(members.select("id").distinct())
+    packed = materialize(_packed_shingles(docs.join(banded, "id", "left_semi")))
+    discard(banded)
     elements = lambda ids: _elements(packed.join(ids, "id", "left_semi"))
     return links_within_bands(members, lambda pairs: _verified(pairs, packed), elements, SIMILARITY)
 
