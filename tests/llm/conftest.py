@@ -1,3 +1,3 @@
-from tests.conftest import sf001, spark
+from tests.conftest import sf0001, sf001, spark
 
-__all__ = ["sf001", "spark"]
+__all__ = ["sf0001", "sf001", "spark"]
