@@ -18,7 +18,6 @@ Plan shape (shuffles at each grouping and non-broadcast join)::
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -276,19 +275,21 @@ def detect_from_archive(
 ) -> ArchiveResult:
     """Run the archive detector end to end and store its tables under ``out_dir``.
 
-    Writes the actions table in full, then rebuilds ``actor_summary``,
-    ``repo_summary`` and ``star_stats`` from it (replacing old copies), and
-    registers ``actor_overlap``, ``repo_overlap`` and ``suspicious_repos`` as
+    Writes the actions table in full, then ``actor_summary``, ``repo_summary`` and
+    ``star_stats`` from it. The four replace those of the last run together, once
+    all are written (read them with ``table_of_set``). Also registers ``actor_overlap``, ``repo_overlap`` and ``suspicious_repos`` as
     temporary views. Every later stage starts from the stored actions.
     """
-    from starsift.sources.sinks import register_views, write_table
+    from starsift.sources.sinks import TableSet, register_views
 
-    actions = write_table(detector.actions(), os.path.join(out_dir, "actions"))
+    tables = TableSet(detector.archive.sparkSession, out_dir)
+    actions = tables.write("actions", detector.actions())
     stored = ArchiveDetector(detector.archive, detector.targets, detector.rules, actions).checkpointed()
-    actor_summary = write_table(stored.actor_summary(), os.path.join(out_dir, "actor_summary"))
-    repo_summary = write_table(stored.with_actors(stored.repo_summary()), os.path.join(out_dir, "repo_summary"))
+    actor_summary = tables.write("actor_summary", stored.actor_summary())
+    repo_summary = tables.write("repo_summary", stored.with_actors(stored.repo_summary()))
     # The score counts the labels just stored, so no label is computed twice.
-    stats = write_table(L.star_stats(actor_summary, stored.targets), os.path.join(out_dir, "star_stats"))
+    stats = tables.write("star_stats", L.star_stats(actor_summary, stored.targets))
+    tables.complete()
     views = register_views(
         {
             "actor_overlap": stored.actor_overlap(),

@@ -30,7 +30,7 @@ from starsift.operators.repos import OVERLAP_COLUMNS as OVERLAP_COLUMNS_OF_REPOS
 from starsift.plans.archive_detector import ArchiveDetector, detect_from_archive
 from starsift.schemas import ARCHIVE_COLUMNS
 from starsift.session import job_dir
-from starsift.sources.sinks import replace_table, write_table
+from starsift.sources.sinks import replace_table
 from starsift.sources.tables import (
     archive_in_range,
     read_table,
@@ -445,7 +445,7 @@ def multi_target_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every listed target, each over its own range; writes one score table."""
     d = all_targets_detector(spark, data_dir)
     out = job_dir(spark, "multi_target_scoring", data_dir)
-    return write_table(d.star_stats(), out + "/star_stats").select(
+    return replace_table(d.star_stats(), out + "/star_stats").select(
         "target_repo", *L.STAR_STATS_COLUMNS
     )
 

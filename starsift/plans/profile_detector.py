@@ -69,18 +69,18 @@ def detect_from_profiles(detector: ProfileDetector, out_dir: str) -> ProfileResu
     """Run the profile detector end to end and store its tables under ``out_dir``.
 
     Writes the classified stargazers, then derives from that stored table the
-    real-versus-raw history, the flagged share and the flagged users, and
-    exports the history as a CSV report folder.
+    real-versus-raw history, the flagged share and the flagged users. The tables
+    replace those of the last run together (read them with ``table_of_set``). The
+    history is also exported as a CSV report folder.
     """
-    from starsift.sources.sinks import export_report, write_table
-
-    classified = write_table(detector.classified(), os.path.join(out_dir, "classified_stargazers"))
-    history = write_table(H.star_history(classified, ["repo"]), os.path.join(out_dir, "star_history"))
-    score = write_table(H.profile_score(classified, ["repo"]), os.path.join(out_dir, "profile_score"))
-    flagged = write_table(
-        P.flagged_users(classified).select("repo", "username", "starred_at"),
-        os.path.join(out_dir, "flagged_users"),
-    )
+    from starsift.sources.sinks import TableSet, export_report
+
+    tables = TableSet(detector.stars.sparkSession, out_dir)
+    classified = tables.write("classified_stargazers", detector.classified())
+    history = tables.write("star_history", H.star_history(classified, ["repo"]))
+    score = tables.write("profile_score", H.profile_score(classified, ["repo"]))
+    flagged = tables.write("flagged_users", P.flagged_users(classified).select("repo", "username", "starred_at"))
+    tables.complete()
     report = export_report(
         history.orderBy("repo", "date"), os.path.join(out_dir, "real_vs_raw_report")
     )

@@ -23,7 +23,7 @@ from starsift.plans.profile_detector import (
     target_repos,
 )
 from starsift.session import job_dir
-from starsift.sources.sinks import export_report, read_report, write_table
+from starsift.sources.sinks import export_report, read_report, replace_table
 from starsift.sources.tables import read_table
 
 DEFAULT_REPO = DEFAULT_TARGET.repo
@@ -210,7 +210,7 @@ def real_vs_raw_report_export(spark: SparkSession, data_dir: str, repo: str = DE
 def stargazer_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed star lists into one clean star table, replacing the old one."""
     out = job_dir(spark, "stargazer_list_load", data_dir)
-    return write_table(P.star_table(read_table(spark, data_dir, "repo_stars")), os.path.join(out, "stars"))
+    return replace_table(P.star_table(read_table(spark, data_dir, "repo_stars")), os.path.join(out, "stars"))
 
 
 def profile_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,8 +286,6 @@ def target_trust_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the report and the list of suspected accounts with the detectors that
     suspect them. An account that one detector doesn't know has the other's verdict.
     """
-    from starsift.sources.sinks import replace_table
-
     by_archive = all_targets_detector(spark, data_dir).actor_labels().select(
         "target_repo", F.col("actor").alias("login"), F.col("fake_acct").contains("suspected").alias("by_archive")
     )

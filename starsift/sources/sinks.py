@@ -7,18 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing the table there, and read it back.
-
-    Reading back cuts the lineage: later stages start from the stored table.
-    """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 #: Versions that this process has written, oldest first, for each table.
 _written: dict[str, list[str]] = {}
 _COMPLETE = "_COMPLETE"
@@ -44,6 +32,21 @@ def current_table(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(done[-1])
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    return os.path.join(path, f"version-{_versions(spark, path)[1]:09d}")
+
+
+def _put_in_force(spark: SparkSession, path: str, version: str) -> None:
+    """Mark ``version`` complete, and remove all but the last two that this process wrote."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(version).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(new_path(os.path.join(version, _COMPLETE))).close()
+    mine = _written.setdefault(path, [])
+    mine.append(version)
+    while len(mine) > 2:
+        fs.delete(new_path(mine.pop(0)), True)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the next version of the table at ``path`` and read it back.
 
@@ -54,21 +57,37 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     are removed. A table takes one writer at a time.
     """
     spark = df.sparkSession
-    version = os.path.join(path, f"version-{_versions(spark, path)[1]:09d}")
+    version = _next_version(spark, path)
     (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(version)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = new_path(version).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(new_path(os.path.join(version, _COMPLETE))).close()
-    mine = _written.setdefault(path, [])
-    mine.append(version)
-    while len(mine) > 2:
-        fs.delete(new_path(mine.pop(0)), True)
+    _put_in_force(spark, path, version)
     return spark.read.schema(df.schema).parquet(version)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Rebuild each named table in full under ``out_dir``; returns them read back."""
-    return {name: write_table(df, os.path.join(out_dir, name)) for name, df in tables.items()}
+class TableSet:
+    """The tables of one run, which come into force together.
+
+    A run writes each of its tables to a new version of the set at ``path``. Until
+    ``complete`` is called, readers get the version before it in full, also if the
+    run stops between two tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.version = spark, path, _next_version(spark, path)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a table of the set and read it back, so that later ones start from it."""
+        folder = os.path.join(self.version, name)
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def complete(self) -> None:
+        _put_in_force(self.spark, self.path, self.version)
+
+
+def table_of_set(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """A table of the newest complete set at ``path``, or None if there is no set."""
+    done, _ = _versions(spark, path)
+    return spark.read.parquet(os.path.join(done[-1], name)) if done else None
 
 
 def register_views(views: dict[str, DataFrame], prefix: str = "") -> list[str]:

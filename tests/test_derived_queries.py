@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.config import DEFAULT_ARCHIVE_RULES, ScanTarget
 from starsift.operators.labels import STAR_STATS_COLUMNS
 from starsift.plans import archive_jobs, profile_jobs
+from starsift.sources.sinks import table_of_set
 from tests.fixtures import at, profile, profiles_df, stars_df
 from tests.test_graph_and_sketches import union_find
 
@@ -149,21 +150,19 @@ def test_review_accuracy_matches_brute_force(spark, sf001):
 
 
 def test_pipeline_run_writes_tables_and_views_and_repeats(spark, sf001):
-    import os
-
     from starsift.session import job_dir
 
     first = [tuple(r) for r in archive_jobs.archive_detector_run(spark, sf001).collect()]
     out = job_dir(spark, "archive_detector_run", sf001, TARGET)
     tables = {}
     for name in ("actions", "actor_summary", "repo_summary", "star_stats"):
-        tables[name] = sorted(map(repr, spark.read.parquet(os.path.join(out, name)).collect()))
+        tables[name] = sorted(map(repr, table_of_set(spark, out, name).collect()))
     for view in ("actor_overlap", "repo_overlap", "suspicious_repos"):
         assert spark.table(view).count() > 0
     second = [tuple(r) for r in archive_jobs.archive_detector_run(spark, sf001).collect()]
     assert first == second
     for name, rows in tables.items():
-        assert sorted(map(repr, spark.read.parquet(os.path.join(out, name)).collect())) == rows, name
+        assert sorted(map(repr, table_of_set(spark, out, name).collect())) == rows, name
 
 
 def test_profile_run_writes_tables_and_report(spark, sf001):
@@ -177,10 +176,10 @@ def test_profile_run_writes_tables_and_report(spark, sf001):
     out = job_dir(spark, "profile_detector_run", sf001, TARGET.repo)
     local = out[len("file:"):] if out.startswith("file:") else out
     for name in ("classified_stargazers", "star_history", "profile_score", "flagged_users"):
-        assert spark.read.parquet(os.path.join(out, name)).count() > 0, name
+        assert table_of_set(spark, out, name).count() > 0, name
     (csv,) = glob.glob(os.path.join(local, "real_vs_raw_report", "*.csv"))
     with open(csv, encoding="utf-8") as f:
         header = f.readline().strip().split(",")
     assert header == ["repo", "date", "raw_count", "real_count", "raw_total", "real_total"]
-    history = spark.read.parquet(os.path.join(out, "star_history")).orderBy("date").collect()
+    history = table_of_set(spark, out, "star_history").orderBy("date").collect()
     assert history[-1].raw_total == n
