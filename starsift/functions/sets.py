@@ -9,12 +9,3 @@ from pyspark.sql import functions as F
 def sorted_set(c: str | Column) -> Column:
     """Distinct non-NULL values of a group as an ascending array."""
     return F.array_sort(F.collect_set(c))
-
-
-def empty_string_array() -> Column:
-    return F.array().cast("array<string>")
-
-
-def set_overlap(a: str | Column, b: str | Column) -> Column:
-    """Sorted intersection of two arrays (each value once)."""
-    return F.array_sort(F.array_intersect(a, b))

@@ -95,6 +95,6 @@ def preview(stargazers: DataFrame, n: int = 5) -> DataFrame:
     return first.select("user", "date", total.alias("total"))
 
 
-def sort_by_date(df: DataFrame, tie_break: str) -> DataFrame:
-    """Rows in ascending date order, ties broken by ``tie_break`` so the order is total."""
-    return df.orderBy("date", tie_break)
+def sort_by_date(df: DataFrame, *tie_break: str) -> DataFrame:
+    """Rows in ascending date order; ``tie_break`` orders those of one day."""
+    return df.orderBy("date", *tie_break)

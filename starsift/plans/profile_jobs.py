@@ -202,7 +202,7 @@ REPORT_SCHEMA = "date date, raw_count bigint, real_count bigint, raw_total bigin
 def real_vs_raw_report_export(spark: SparkSession, data_dir: str, repo: str = DEFAULT_REPO) -> DataFrame:
     """Export the real-versus-raw history as a CSV folder with a header; returns the rows read back."""
     out = job_dir(spark, "real_vs_raw_report_export", data_dir, repo)
-    hist = star_history(spark, data_dir, repo).orderBy("date")
+    hist = H.sort_by_date(star_history(spark, data_dir, repo))
     path = export_report(hist, os.path.join(out, "report"))
     return read_report(spark, path, REPORT_SCHEMA)
 

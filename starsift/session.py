@@ -28,11 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``Dataset.checkpoint`` has a reliable folder to write to."""
-    checkpoint_root(spark)
-
-
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """A stable output folder for ``job`` run on ``inputs`` (paths and parameters).
 
