@@ -14,9 +14,11 @@ where P(w) discounts the counts of single tokens and gives what it takes off to
 the class of all unknown words. Counts above are rounded down and counts below
 up, so the probabilities of all tokens after h sum to no more than one.
 
-The filter's size follows the number of training tokens up to ``max_bytes``,
-which bounds the broadcast whatever the corpus; beyond it nothing is left out,
-but lookups get less certain.
+The filter has eight bits for each training token, whatever the corpus, so its
+lookups stay equally certain. Up to ``max_bytes`` it is broadcast. A larger one
+stays a table of segments: the distinct n-grams of many texts at a time are sent
+to their segments, and the levels found there come back to the texts. Both ways
+probe the same bits and give the same scores.
 
 A token is a run of characters other than ASCII white space, with A-Z in lower
 case; each text ends with one more token, which is also what comes before its
@@ -48,8 +50,10 @@ FIRST_PROBES, LATER_PROBES = 5, 2
 MASS = 60.0
 #: Tokens counted together before their counts are sent on.
 COUNTED_TOKENS = 3_000_000
-#: Texts scored together.
-SCORED_TEXTS = 500
+#: Tokens scored together; one text is never divided.
+SCORED_TOKENS = 200_000
+#: Tokens whose distinct n-grams are sent to the filter's segments together.
+ASKED_TOKENS = 1_000_000
 #: A token this share of the corpus or more is known to every worker; there are at most 2**20.
 FREQUENT = 2.0**-20
 
@@ -65,7 +69,7 @@ def tokens(text: str | bytes | None) -> np.ndarray:
 
 
 def pairs(toks: np.ndarray) -> np.ndarray:
-    """The hash of each token together with the one before it."""
+    """The hash of each token together with the one before it, for one or more whole texts in a row."""
     return mix(mix(np.concatenate([toks[-1:], toks[:-1]])) + toks)
 
 
@@ -108,24 +112,40 @@ class CountFilter:
 
 @dataclass
 class LanguageModel:
-    """Counts of the training corpus: the filter, and figures over all its tokens."""
+    """Figures over all tokens of the training corpus; its counts are in a filter."""
 
-    counts: CountFilter
     train_tokens: int
     vocabulary: int
     discount: float
 
-    def log_probabilities(self, toks: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token of one or more whole texts in a row."""
-        distinct, which = np.unique(toks, return_inverse=True)
-        level = self.counts.levels(distinct)[which]
+    def log_probabilities(self, single: np.ndarray, double: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token of one or more whole texts in a row.
+
+        ``single`` has the levels of the tokens, ``double`` those of each token
+        together with the one before it.
+        """
         total = max(self.train_tokens, 1)
         unknown = max(self.discount * self.vocabulary, 1.0) / (total + 1)
-        alone = np.where(level > 0, (LOWEST[level] - self.discount) / (total + 1), unknown)
-        before = HIGHEST[np.concatenate([level[-1:], level[:-1]])]
-        distinct, which = np.unique(pairs(toks), return_inverse=True)
-        together = LOWEST[self.counts.levels(distinct)[which]]
-        return np.log10((together + MASS * alone) / (before + MASS))
+        alone = np.where(single > 0, (LOWEST[single] - self.discount) / (total + 1), unknown)
+        before = HIGHEST[np.concatenate([single[-1:], single[:-1]])]
+        return np.log10((LOWEST[double] + MASS * alone) / (before + MASS))
+
+
+def _token_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows in groups of about ``size`` tokens, each with the tokens of its texts."""
+    for batch in batches:
+        held, held_size, first = [], 0, 0
+        for i, text in enumerate(batch.column(column), 1):
+            held.append(tokens(text.as_py()))
+            held_size += len(held[-1])
+            if held_size >= size or i == batch.num_rows:
+                yield batch.slice(first, i - first), held
+                held, held_size, first = [], 0, i
+
+
+def _text_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum over each text's tokens; no text is without tokens."""
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths)
 
 
 def _counted(docs: DataFrame, grams, segments: int) -> DataFrame:
@@ -181,12 +201,16 @@ def token_counts(docs: DataFrame, segments: int) -> DataFrame:
     return _counted(docs, lambda toks: toks, segments).groupBy("segment").applyInArrow(total, "token long, count long")
 
 
-def train(docs: DataFrame, vocabulary: DataFrame, segments: int, max_bytes: int = 192 << 20) -> LanguageModel:
-    """Fit a model to the texts of ``docs``, whose ``token_counts`` are given."""
+def train(docs: DataFrame, vocabulary: DataFrame, segments: int) -> tuple[LanguageModel, DataFrame, int]:
+    """Fit a model to the texts of ``docs``, whose ``token_counts`` are given.
+
+    Returns the model, its filter as a stored table (segment, bits), and the
+    bytes that all segments have together.
+    """
     n, v, once, twice = vocabulary.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     ).first()
-    width = max(1024, min(max_bytes, n + (1 << 16)) // segments)
+    width = max(1024, (n + (1 << 16)) // segments)
 
     def fill(table: pa.Table) -> pa.Table:
         own = CountFilter(np.zeros((1, width), np.uint8))
@@ -198,10 +222,66 @@ def train(docs: DataFrame, vocabulary: DataFrame, segments: int, max_bytes: int
     grams = _counted(docs, lambda toks: toks, segments).withColumn("kind", F.lit("one")).union(
         _counted(docs, pairs, segments).withColumn("kind", F.lit("two"))
     )
-    bits = np.zeros((segments, width), np.uint8)
-    for row in materialize(grams.groupBy("segment").applyInArrow(fill, "segment int, bits binary")).toLocalIterator():
+    stored = materialize(grams.groupBy("segment").applyInArrow(fill, "segment int, bits binary"))
+    return LanguageModel(n, v, (once + 0.5) / (once + 2 * twice + 1)), stored, segments * width
+
+
+def _whole_filter(stored: DataFrame, segments: int, size: int) -> CountFilter:
+    """The stored filter in memory; segments without n-grams are empty."""
+    bits = np.zeros((segments, size // segments), np.uint8)
+    for row in stored.toLocalIterator():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return LanguageModel(CountFilter(bits), n, v, (once + 0.5) / (once + 2 * twice + 1))
+    return CountFilter(bits)
+
+
+def _scores_by_segment(rows: DataFrame, model: LanguageModel, stored: DataFrame, segments: int) -> DataFrame:
+    """(row, score) of texts (row, text), with the filter left in its table.
+
+    Each group of texts sends its distinct n-grams to their segments and keeps
+    one line of its own, in segment -1: which n-gram stands at which token.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, texts in _token_groups(batches, "text", ASKED_TOKENS):
+            toks = np.concatenate(texts)
+            grams, which = np.unique(np.concatenate([toks, pairs(toks)]), return_inverse=True)
+            segment = CountFilter.segment(grams, segments)
+            order = np.argsort(segment, kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order), dtype=np.int32)
+            cuts = np.flatnonzero(np.diff(segment[order], prepend=-1, append=segments))
+            keys = [grams[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+            ids, lengths = group.column("row").to_numpy(), np.array([len(t) for t in texts], np.int64)
+            yield pa.record_batch(
+                [
+                    pa.array([int(ids[0])] * (len(keys) + 1), pa.int64()),
+                    pa.array([-1, *segment[order[cuts[:-1]]].tolist()], pa.int32()),
+                    pa.array([place[which].tobytes(), *keys], pa.binary()),
+                    pa.array([np.concatenate([ids, lengths]).tobytes(), *[None] * len(keys)], pa.binary()),
+                ],
+                ["texts", "segment", "data", "lengths"],
+            )
+
+    def answer(asked: pa.Table, own: pa.Table) -> pa.Table:
+        bits = np.frombuffer(own.column("bits")[0].as_py(), np.uint8) if own.num_rows else np.zeros(1024, np.uint8)
+        found = CountFilter(bits.reshape(1, -1))
+        levels = [found.levels(np.frombuffer(keys.as_py(), np.uint64)).astype(np.uint8).tobytes() for keys in asked.column("data")]
+        return asked.select(["texts", "segment"]).append_column("data", pa.array(levels, pa.binary())).append_column(
+            "lengths", pa.nulls(len(levels), pa.binary())
+        )
+
+    def score(group: pa.Table) -> pa.Table:
+        group = group.sort_by("segment")
+        own, *levels = group.column("data").to_pylist()
+        level = np.frombuffer(b"".join(levels), np.uint8)[np.frombuffer(own, np.int32)].astype(np.int64)
+        ids, lengths = np.frombuffer(group.column("lengths")[0].as_py(), np.int64).reshape(2, -1)
+        single, double = level.reshape(2, -1)
+        return pa.table({"row": ids, "score": _text_sums(model.log_probabilities(single, double), lengths)})
+
+    kinds = "texts long, segment int, data binary, lengths binary"
+    asked = materialize(rows.select("row", "text").mapInArrow(ask, kinds))
+    answers = asked.where("segment >= 0").groupBy("segment").cogroup(stored.groupBy("segment")).applyInArrow(answer, kinds)
+    return asked.where("segment < 0").union(answers).groupBy("texts").applyInArrow(score, "row long, score double")
 
 
 def score_texts(docs: DataFrame, is_training: Column, max_bytes: int = 192 << 20) -> DataFrame:
@@ -209,33 +289,38 @@ def score_texts(docs: DataFrame, is_training: Column, max_bytes: int = 192 << 20
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that
     occur in training), ``train_tokens``, ``base_score`` (add-one estimate of
-    single tokens) and ``score`` (the model's log10 probability).
+    single tokens) and ``score`` (the model's log10 probability). A filter of up
+    to ``max_bytes`` is broadcast, a larger one is probed segment by segment.
     """
     spark = docs.sparkSession
     training = docs.where(F.coalesce(is_training, F.lit(False)))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segments = max(16, math.ceil(size / (8 << 20)))
     vocabulary = materialize(token_counts(training, segments))
-    model = train(training, vocabulary, segments, max_bytes)
+    model, stored, filter_bytes = train(training, vocabulary, segments)
+    counts = _whole_filter(stored, segments, filter_bytes) if filter_bytes <= max_bytes else None
     n, v = model.train_tokens, model.vocabulary
     often = vocabulary.where(F.col("count") >= max(n * FREQUENT, 1)).toArrow()
     frequent = np.argsort(often.column("token").to_numpy().view(np.uint64))
     known = spark.sparkContext.broadcast(
-        (model, often.column("token").to_numpy().view(np.uint64)[frequent], often.column("count").to_numpy()[frequent])
+        (counts, often.column("token").to_numpy().view(np.uint64)[frequent], often.column("count").to_numpy()[frequent])
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, SCORED_TEXTS):
-                yield scored_batch(whole.slice(first, SCORED_TEXTS))
-
-    def scored_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model, keys, counts = known.value
-        texts = [tokens(text.as_py()) for text in batch.column(3)]
-        starts = np.cumsum([0] + [len(toks) for toks in texts[:-1]])
-        scores = np.add.reduceat(model.log_probabilities(np.concatenate(texts)), starts)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, texts in _token_groups(batches, "text", SCORED_TOKENS):
+            yield described(group, texts)
+
+    def described(batch: pa.RecordBatch, texts: list[np.ndarray]) -> pa.RecordBatch:
+        found, keys, counts = known.value
+        scores = [None] * len(texts)
+        if found is not None:
+            toks = np.concatenate(texts)
+            single, double = (
+                found.levels(distinct)[which] for distinct, which in (np.unique(g, return_inverse=True) for g in (toks, pairs(toks)))
+            )
+            scores = _text_sums(model.log_probabilities(single, double), np.array([len(t) for t in texts])).tolist()
         out: list[list] = [[], [], [], [], [], []]
-        for toks, own in zip(texts, scores.tolist()):
+        for toks, own in zip(texts, scores):
             distinct, times = np.unique(toks, return_counts=True)
             at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
             hit = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
@@ -251,10 +336,14 @@ def score_texts(docs: DataFrame, is_training: Column, max_bytes: int = 192 << 20
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", (~F.coalesce(is_training, F.lit(False))).alias("held_out"), F.col("text").cast("binary")
     )
+    if counts is None:
+        rows = materialize(rows)  # its row numbers are used twice
     scored = materialize(rows.mapInArrow(
-        score,
+        describe,
         f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_often long, log_often double, score double, rare array<long>, times array<int>",
     ))
+    if counts is None:
+        scored = scored.drop("score").join(_scores_by_segment(rows, model, stored, segments), "row")
     # the other tokens are looked up in the vocabulary itself; none of them has many rows
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("t")).select("row", F.col("t.rare").alias("token"), "t.times")
     found = rare.join(vocabulary.where(F.col("count") < max(n * FREQUENT, 1)), "token").groupBy("row").agg(

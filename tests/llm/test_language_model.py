@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starsift.llm.hashing import mix
-from starsift.llm.language_model import HIGHEST, LOWEST, CountFilter, score_texts
+from starsift.llm.language_model import HIGHEST, LOWEST, MASS, CountFilter, score_texts
 
 
 def test_filter_keeps_counts_within_their_level():
@@ -43,3 +43,36 @@ def test_scores_of_a_small_corpus(spark):
     held = [r for r in got if r.held_out and r.n_tokens == 61]
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.8)) % 5000}" for _ in range(rng.randint(0, 200))) for _ in range(900)]
+    texts[3], texts[4], texts[11] = None, "", texts[10]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    training = F.col("doc_id") % 3 != 0
+    shared = {r.doc_id: r.score for r in score_texts(docs, training).collect()}
+    apart = {r.doc_id: r.score for r in score_texts(docs, training, max_bytes=0).collect()}
+    assert shared.keys() == apart.keys() == set(range(900))
+    assert all(math.isclose(shared[i], apart[i], rel_tol=1e-12) for i in shared)
+
+    split = lambda t: [*(t or "").split(), None]
+    single, double = Counter(), Counter()
+    for i, text in enumerate(texts):
+        if i % 3:
+            words = split(text)
+            single.update(words)
+            double.update(zip([None, *words], words))
+    level = lambda c: np.searchsorted(LOWEST, c, "right") - 1
+    n, once, twice = single.total(), *(sum(c == k for c in single.values()) for k in (1, 2))
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+
+    def exact(text):
+        total = 0.0
+        for before, word in zip([None, *split(text)], split(text)):
+            alone = LOWEST[level(single[word])] - discount if single[word] else max(discount * len(single), 1)
+            total += math.log10((LOWEST[level(double[before, word])] + MASS * alone / (n + 1)) / (HIGHEST[level(single[before])] + MASS))
+        return total
+
+    off = np.array([abs(shared[i] / exact(text) - 1) for i, text in enumerate(texts)])
+    assert np.median(off) < 0.01 and off.max() < 0.25, (np.median(off), off.max())
