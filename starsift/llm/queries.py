@@ -46,7 +46,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every 20th vector with all others, components in 64ths."""
     rows = table(spark, data_dir, "embeddings").where("vec_id is not null").where(top_inner_products.usable("embedding"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = rows.select("vec_id", whole.alias("v"))
     return top_inner_products.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERIES_EVERY == 0))
 
