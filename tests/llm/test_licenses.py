@@ -5,7 +5,7 @@ from starsift.llm.licenses import SENTENCES, detect_licenses
 
 def test_sentences_and_rules(spark):
     grant = SENTENCES["bsd-grant"][0].capitalize() + ":"
-    endorse = SENTENCES["bsd-endorse"][0] + "."
+    endorse = SENTENCES["bsd-endorse"][0].replace("_", "the copyright holder") + "."
     rows = [
         (1, "Some prose.\nLicensed under the Apache License, Version 2.0.\nMore prose.", ["Apache-2.0"]),
         (2, f"{grant}\nunknown line\n{endorse}", ["BSD-3-Clause"]),
@@ -77,3 +77,36 @@ def test_published_texts_are_recognised_wrapped_or_not(spark):
     rows = [(name, text) for part in (texts, unwrapped) for name, text in part.items()]
     got = detect_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert sorted((r.doc_id, r.licenses) for r in got) == sorted((name, [name]) for name, _ in rows)
+
+
+ISC = """Copyright (c) 2020, Some Author
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""
+APACHE_TEXT = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+
+
+def test_names_in_sentences_and_reserved_rights(spark):
+    lesser = GPL.replace("GNU General", "GNU Lesser General")
+    rows = [
+        ("BSD-3-Clause", BSD.replace("the copyright holder", "Acme Corporation")),
+        ("BSD-3-Clause", BSD.replace("Neither the name of the copyright holder nor the names of its contributors\n   may", "The name of the author\n   may not")),
+        ("GPL-3.0-or-later", GPL.format(":", ",", 3).replace("This program", "Night Owl 2")),
+        ("GPL-3.0-or-later", GPL.format(";", ",", 3).replace("This program", "Night Owl 2")),
+        ("GPL-2.0-or-later", GPL.format(":", ";", 2).replace("This program", "Night Owl 2")),
+        ("LGPL-3.0-or-later", lesser.format(":", ",", 3)),
+        ("LGPL-3.0-or-later", lesser.format(";", ";", 3)),
+        ("ISC", ISC),
+        ("Apache-2.0", APACHE_TEXT),
+        ("Apache-2.0", APACHE.replace("Some Author", "Some Author. All rights reserved.")),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in detect_licenses(docs).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(rows)}
