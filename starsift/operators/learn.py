@@ -3,12 +3,15 @@
 Features come only from a login's current profile and its rows in the star
 lists; labels are the latest review verdict per login. Training and scoring
 are distributed Spark ML stages (vector assembly, scaling, logistic
-regression). The held-out split is a hash of the login with a seed, so the same
-inputs and seed always give the same split and the same scores.
+regression). The reviewed logins are put in order of a seeded hash and the first
+fifth, rounded up, is held out, so the same inputs and seed always give the same
+split and the same scores.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from starsift.config import DEFAULT_PROFILE_RULES, ProfileRules
 from starsift.functions.columns import utc_date
 from starsift.operators import profiles as P
+from starsift.session import materialize
 
 NUMERIC = ["followers", "following", "public_gists", "public_repos"]
 TEXT = ["bio", "blog", "company", "name", "email", "location", "twitter_username"]
@@ -64,9 +68,13 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
     return latest.select("login", (F.col("verdict") == "fake").cast("double").alias("label"))
 
 
-def holdout_flag(login: str = "login", seed: int = 42, folds: int = 5) -> F.Column:
-    """True for the held-out fifth (by a seeded hash of the login)."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(login)), F.lit(folds)) == 0
+def holdout_flag(labelled: DataFrame, seed: int = 42, share: float = 0.2) -> F.Column:
+    """True for the held-out logins: the first ``share`` of ``labelled``, rounded up, by a seeded hash."""
+    place = F.xxhash64(F.lit(seed), F.col("login"))
+    held_out = math.ceil(labelled.count() * share)
+    if not held_out:
+        return F.lit(False)
+    return place <= labelled.select(place.alias("place")).orderBy("place").offset(held_out - 1).first().place
 
 
 def fit_fake_model(train: DataFrame, cols: list[str], reg: float = 0.1):
@@ -91,13 +99,16 @@ def score(model, features: DataFrame) -> DataFrame:
 def train_and_score(current: DataFrame, stars: DataFrame, reviews: DataFrame, seed: int = 42):
     """Train on reviewed logins outside the held-out fifth; score every profiled login.
 
-    Returns (scores, held-out accuracy).
+    Returns (scores, held-out accuracy). With no login left to train on, every
+    score is 0.5 and there is no accuracy.
     """
-    feats = profile_features(current, stars).cache()
+    feats = materialize(profile_features(current, stars))
     cols = feature_columns(feats)
     labelled = feats.join(latest_labels(reviews), "login")
-    train = labelled.where(~holdout_flag(seed=seed))
-    test = labelled.where(holdout_flag(seed=seed))
+    held_out = holdout_flag(labelled, seed)
+    train, test = labelled.where(~held_out), labelled.where(held_out)
+    if train.isEmpty():
+        return feats.select("login", F.lit(0.5).alias("p_fake"), F.lit(1).alias("predicted")), None
     model = fit_fake_model(train, cols)
     scored_test = score(model, test.drop("label")).join(test.select("login", "label"), "login")
     acc = scored_test.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]

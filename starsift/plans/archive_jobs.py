@@ -630,19 +630,18 @@ def sampled_star_stats(
 ) -> DataFrame:
     """Estimated score of every listed target from a sample of its cohort accounts.
 
-    The detector runs on the sampled accounts' events only (their full
-    activity, so per-account counts are exact); counts are scaled by
-    1 / fraction and the share suspected is taken from the sample. Overlap
-    statistics are computed within the sample, so the estimate carries that
-    bias as well as sampling error; a fraction of 1 gives the exact score.
+    Suspicious repos are found with the whole cohort; only the accounts to label
+    are sampled, so each gets the label it has in a full run. Counts are scaled
+    by 1 / fraction and the share suspected is taken from the sample: the
+    estimate has sampling error but no bias, and a fraction of 1 gives the exact
+    score.
     """
-    full = all_targets_detector(spark, data_dir, checkpoint=False)
-    sampled = sample_cohort(full.cohort(), fraction, seed)
-    d = ArchiveDetector(
-        full.archive, full.targets, full.rules, cohort_table=sampled, star_repos=full.star_repos
-    ).checkpointed()
-    s = d.star_stats()
-    n = d.cohort().groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
+    d = all_targets_detector(spark, data_dir)
+    overlap = L.actor_suspicious_overlap(
+        sample_cohort(d.compared_actors(), fraction, seed), sample_cohort(d.repo_edges(), fraction, seed), d.suspicious_repos()
+    )
+    s = L.star_stats(L.classify_actors(overlap, d.rules), d.targets)
+    n = sample_cohort(d.cohort(), fraction, seed).groupBy("target_repo").agg(F.count(F.lit(1)).cast("long").alias("sampled_actors"))
     scale = 1.0 / fraction
     j = s.join(n, "target_repo", "left")
     return j.select(

@@ -214,3 +214,18 @@ def test_sample_is_a_subset_of_the_cohort(spark, sf001):
     n, k = cohort.count(), sample.count()
     assert sample.join(cohort, ["target_repo", "actor"], "left_anti").count() == 0
     assert 0.15 * n < k < 0.45 * n
+
+
+def test_sampled_accounts_keep_the_labels_of_a_full_run(spark, sf001):
+    from starsift.plans import archive_jobs
+
+    labels = archive_jobs.all_targets_detector(spark, sf001).actor_labels()
+    want = {}
+    for r in archive_jobs.sample_cohort(labels, 0.4, 7).collect():
+        total, fake = want.get(r.target_repo, (0, 0))
+        want[r.target_repo] = (total + 1, fake + ("suspected" in r.fake_acct))
+    assert want
+    for r in archive_jobs.sampled_star_stats(spark, sf001, fraction=0.4).collect():
+        total, fake = want.get(r.target_repo, (0, 0))
+        assert abs(r.est_total_users_starring_repo - total / 0.4) <= 0.5
+        assert abs(r.est_fake_stars - fake / 0.4) <= 0.5

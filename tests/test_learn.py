@@ -30,3 +30,18 @@ def test_rule_fit_marks_one_best_per_condition(spark, sf001):
     fit = learn_jobs.profile_rule_fit(spark, sf001)
     best = fit.where("best").collect()
     assert sorted(r.condition for r in best) == sorted(c for c, *_ in ML.FITTABLE)
+
+
+def test_a_fifth_is_held_out_at_every_size(spark):
+    for n in (0, 1, 2, 5, 21, 100):
+        logins = spark.createDataFrame([(f"user{i}",) for i in range(n)], "login string")
+        assert logins.where(ML.holdout_flag(logins)).count() == -(-n // 5)
+
+
+def test_scores_without_enough_reviews(spark, sf0001):
+    current = P.current_profiles(read_table(spark, sf0001, "user_profiles"))
+    stars, reviews = read_table(spark, sf0001, "repo_stars"), read_table(spark, sf0001, "reviewed_accounts")
+    scores, accuracy = ML.train_and_score(current, stars, reviews.limit(0))
+    assert accuracy is None
+    assert {(r.p_fake, r.predicted) for r in scores.collect()} == {(0.5, 1)}
+    assert scores.count() == current.count()
