@@ -122,7 +122,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
 
     The sample is the ``max_texts`` labelled texts that come first by a hash of
     their id, less those beyond ``max_features`` distinct features in all; every
-    text in it is read whole. Documents with a null or contradictory label are
+    text in it is read whole, and they are trained on in that order, so the model
+    does not depend on how the rows are partitioned. Documents with a null or contradictory label are
     left out. Without an example the model gives every text 0.5.
     """
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("good"))
@@ -130,17 +131,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     marks = marks.where(usable) if usable is not None else marks
     # orders every id alike; documents may lack some of the labelled ones, so the bound is applied twice
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text", F.xxhash64("doc_id").alias("place"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(text.as_py()) for text in batch.column(1)]
             used = pa.array([u.astype(np.int32).tobytes() for u, _ in found], pa.binary())
-            yield pa.record_batch([batch.column(0), used, pa.array([s.tobytes() for _, s in found], pa.binary())], ["good", "used", "share"])
+            shares = pa.array([s.tobytes() for _, s in found], pa.binary())
+            yield pa.record_batch([batch.column(0), used, shares, batch.column(2)], ["good", "used", "share", "place"])
 
-    examples = sample.select(F.col("good").cast("int"), F.col("text").cast("binary")).mapInArrow(extract, "good int, used binary, share binary")
+    examples = sample.select(F.col("good").cast("int"), F.col("text").cast("binary"), "place").mapInArrow(
+        extract, "good int, used binary, share binary, place long"
+    )
     texts, good, total = [], [], 0
-    for row in examples.limit(max_texts).toLocalIterator():
+    for row in examples.orderBy("place", "used", "share").limit(max_texts).toLocalIterator():
         total += len(row.used) // 4
         if total > max_features:
             break
