@@ -103,3 +103,18 @@ def test_split_hot_join_equals_plain_join(spark):
     assert "LeftAnti" in plan.split("Union")[1]
     semi = Counter(tuple(r) for r in split_hot_join(big, weights, ["key"], "w", "left_semi", max_hot=10).collect())
     assert semi == Counter(tuple(r) for r in big.join(weights, ["key"], "left_semi").collect())
+
+
+def test_salted_join_does_not_broadcast_the_copies_of_a_table(spark, capsys):
+    from starsift.operators.skew import salted_join
+    from starsift.session import discard, materialize
+
+    # some 4 MB, which is below the limit for a broadcast; its 16 copies are not
+    small = materialize(spark.range(500_000).select(F.xxhash64("id").alias("key"), "id"))
+    big = materialize(spark.range(1000).select(F.xxhash64(F.col("id") % 10).alias("key"), F.col("id").alias("v")))
+    joined = salted_join(big, small, ["key"], "v", "left")
+    joined.select("v", "id").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {(r.v, r.id) for r in joined.collect()} == {(v, v % 10) for v in range(1000)}
+    discard(small, big)
