@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import salted_join
+
 
 def approx_distinct(
     df: DataFrame,
@@ -32,3 +34,17 @@ def approx_distinct(
     return est.join(exact, keys, "left").select(
         *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias(out)
     )
+
+
+def approx_distinct_of_many(df: DataFrame, keys: list[str], value: str, out: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """:func:`approx_distinct` for a great many groups, most of them small.
+
+    An estimate takes some 13 KB for each group, however small it is. Groups of fewer
+    than ``exact_below`` rows are therefore counted exactly from the start, so the
+    memory for estimates is bounded by the rows, not by the number of groups.
+    ``keys`` must not be NULL.
+    """
+    large = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= exact_below).select(*keys)
+    few = salted_join(df, large, keys, value, "left_anti").groupBy(*keys).agg(F.count_distinct(value).cast("long").alias(out))
+    many = salted_join(df, large, keys, value, "left_semi")
+    return few.unionByName(approx_distinct(many, keys, value, out, rsd, exact_below))
