@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starsift.llm import banding
 from starsift.llm.banding import links_within_bands, pairs_by_rare_elements, shared_bands
 from starsift.operators.graph import component_stars
 
@@ -45,3 +46,23 @@ def test_exact_join_finds_every_pair_at_the_limit(spark):
     plain = {i: set(s) for i, s in sets.items()}
     want = {(a, b) for a in plain for b in plain if b < a and a % 7 != b % 7 and 5 * len(plain[a] & plain[b]) >= 4 * len(plain[a] | plain[b])}
     assert len(want) > 200 and want <= found
+
+
+def test_tables_that_grow_with_the_input_are_not_broadcast(spark, monkeypatch):
+    plans, store = [], banding.materialize
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(banding, "materialize", kept)
+    rng = random.Random(5)
+    common = list(range(40))
+    rows = [(i, [*common, *(rng.getrandbits(60) for _ in range(20))]) for i in range(60)]
+    stored = store(spark.createDataFrame(rows, "id long, elements array<long>"))
+    members = shared_bands(stored.select("id", F.lit(1).cast("long").alias("band")))
+    links = links_within_bands(members, lambda pairs: pairs.limit(0), lambda ids: stored.join(ids.hint("merge"), "id", "left_semi"), 0.5)
+    assert links.count() == 0
+    assert len(plans) > 5 and "SortMergeJoin" in "".join(plans)
+    # salted joins count all copies of a table and broadcast only small ones
+    assert not [x for p in plans for x in p.splitlines() if "BroadcastHashJoin" in x and "_salt" not in x]
