@@ -32,7 +32,7 @@ from pyspark.sql.types import BooleanType
 from starsift.llm.banding import links_within_bands, shared_bands
 from starsift.llm.hashing import mix, ngram_hashes, word_hashes
 from starsift.operators.graph import component_stars
-from starsift.operators.skew import salted_join
+from starsift.operators.skew import salted_join, shuffled
 from starsift.session import discard, materialize
 
 SHINGLE_WORDS = 5
@@ -180,7 +180,7 @@ def _verified(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     """Those of the (src, dst) pairs that are near duplicates."""
     a = packed.select(F.col("id").alias("src"), F.col("packed").alias("a"))
     b = packed.select(F.col("id").alias("dst"), F.col("packed").alias("b"))
-    return pairs.join(a, "src").join(b, "dst").where(_similar("a", "b")).select("src", "dst")
+    return pairs.join(shuffled(a), "src").join(shuffled(b), "dst").where(_similar("a", "b")).select("src", "dst")
 
 
 def _links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def _links(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     banded = materialize(members.select("id").distinct())
     packed = materialize(_packed_shingles(docs.join(banded, "id", "left_semi")))
     discard(banded)
-    elements = lambda ids: _elements(packed.join(ids, "id", "left_semi"))
+    elements = lambda ids: _elements(packed.join(shuffled(ids), "id", "left_semi"))
     return links_within_bands(members, lambda pairs: _verified(pairs, packed), elements, SIMILARITY)
 
 
@@ -212,7 +212,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame
     stars = component_stars(_links(distinct.select("id", "bands"), texts).union(equal))
     return (
         docs.select(F.col(id_col).alias("id"))
-        .join(stars.select(F.col("node").alias("id"), "component"), "id", "left")
+        .join(shuffled(stars.select(F.col("node").alias("id"), "component")), "id", "left")
         .select("id", F.coalesce("component", "id").alias("class"))
     )
 
@@ -223,5 +223,5 @@ def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     Rows with a null id all stay.
     """
     classes = near_duplicate_classes(docs, id_col).where("id != class").select(F.col("id").alias(id_col)).distinct()
-    first = docs.join(classes, id_col, "left_anti")
+    first = docs.join(shuffled(classes), id_col, "left_anti")
     return first.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(first.where(F.col(id_col).isNull()))
