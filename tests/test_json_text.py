@@ -42,3 +42,15 @@ def test_numbers_keep_their_digits(spark):
     }
     rows = spark.createDataFrame([(p,) for p in cases], "payload string")
     assert {r.payload: r.a for r in rows.select("payload", json_action("payload").alias("a")).collect()} == cases
+
+
+def test_an_action_named_with_escapes_counts(spark):
+    rows = spark.createDataFrame([('{"\\u0061ction":"opened"}',)], "payload string")
+    assert rows.select(json_action("payload")).first()[0] == '"opened"'
+
+
+def test_each_text_is_parsed_once(spark):
+    payloads = spark.createDataFrame([("PushEvent", "{}")], "type string, payload string")
+    lines = spark.createDataFrame([("2025-12-25-0.json.gz", 1, "{}")], "source_file string, line_no long, line string")
+    for parsed in (payloads.select(event_label("type", "payload")), parse_lines(lines)):
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
