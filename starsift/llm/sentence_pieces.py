@@ -33,9 +33,9 @@ MARK = "▁"
 #: Stands between the words of an indexed text; no valid text holds it.
 BORDER = "\ud800"
 #: Characters indexed at once; more new words are taken in parts.
-INDEX_CHARS = 1 << 20
+INDEX_CHARS = 1 << 17
 #: Encoded words, and judged pairs of pieces, that a worker keeps between batches.
-KEPT = 1_000_000
+KEPT = 500_000
 #: Stands for a character that no piece covers; it never joins its neighbours.
 UNCOVERED = -1
 #: Marks a position that no encoding has reached.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -27,6 +28,16 @@ def test_encoder_equals_library(model_file):
         assert mine.decode(ids) == text
 
 
+def test_many_new_words_are_encoded_in_little_memory(model_file):
+    model = PieceModel(model_file)
+    text = " ".join(f"w{i * 7919}" for i in range(100_000))  # made-up words, none twice
+    tracemalloc.start()
+    model.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6, peak
+
+
 def test_round_trip_of_a_table(spark, model_file):
     rows = [(1, "Some text.", 1), (2, None, 2), (3, "", None), (3, "", None), (4, "very long " * 50_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded int")
